@@ -26,7 +26,7 @@ def strict_date(text: Column | str) -> Column:
     """
     t = _col(text)
     return F.when(
-        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd"))
+        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd")
     )
 
 
