@@ -41,27 +41,37 @@ def running_total(
     order: Sequence[Column],
     partition_by: Sequence[str] = (),
     out: str = "running_total",
+    how: str = "sum",
+    include_current: bool = True,
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over this row and every earlier row of
-    its ``partition_by`` group in ``order`` (NULL values add nothing, and the
-    total is 0 until a non-NULL value is seen). ``order`` must be total within a
-    group, or ties are summed in an arbitrary order."""
+    """Add ``out``: the ``how`` ('sum' or 'max') of ``value`` over every earlier
+    row of its ``partition_by`` group in ``order``, and over this row too when
+    ``include_current``. NULL values add nothing: a running sum starts at 0 and a
+    running max is NULL until a value is seen. ``order`` must be total within a
+    group, or ties are taken in an arbitrary order."""
+    if how not in ("sum", "max"):
+        raise ValueError(f"unsupported running aggregate: {how}")
+    agg = F.sum if how == "sum" else F.max
+    zero = F.lit(0) if how == "sum" else F.lit(None)
     work_root(df.sparkSession)
     keys = list(partition_by)
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = df.orderBy(*sort).withColumn("_task", F.spark_partition_id()).checkpoint(eager=True)
 
-    within = Window.partitionBy("_task", *keys).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    last = Window.currentRow if include_current else -1
+    within = Window.partitionBy("_task", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    local = ranged.withColumn("_local", agg(value).over(within))
 
-    totals = ranged.groupBy("_task", *keys).agg(F.coalesce(F.sum(value), F.lit(0)).alias("_t"))
+    totals = ranged.groupBy("_task", *keys).agg(agg(value).alias("_t"))
     earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(earlier), F.lit(0))).drop("_t")
+    offsets = totals.withColumn("_offset", agg("_t").over(earlier)).drop("_t")
 
     joined = _null_safe_join(local, offsets, ["_task", *keys])
-    return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop("_task", "_local", "_offset")
+    if how == "sum":
+        combined = F.coalesce(F.col("_local"), zero) + F.coalesce(F.col("_offset"), zero)
+    else:
+        combined = F.greatest(F.col("_local"), F.col("_offset"))
+    return joined.withColumn(out, combined).drop("_task", "_local", "_offset")
 
 
 def dense_keys(
