@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import money, month_name
-from stockroom.operators.rollup import reaggregate, sales_rollup, with_matches, with_value
+from stockroom.operators.rollup import reaggregate, with_value
 from stockroom.sources import RetailTables
 
 MONTH_KEYS = ["year", "month_of_sale"]
@@ -32,11 +32,24 @@ def customer_lines(
 ) -> DataFrame:
     """Valued sales lines with a known product and customer, rolled up to
     ``keys`` (sale columns) plus ``customer_attrs`` (customer columns), with
-    exact ``value``, ``units`` and ``lines``."""
-    rolled = sales_rollup(sales, ["customer_id", *keys], require=["customer_id"])
-    matched = with_matches(rolled, customers, "customer_id", list(customer_attrs))
-    per_code = reaggregate(matched, ["product_code", *customer_attrs, *keys])
-    return reaggregate(with_value(per_code, products), [*customer_attrs, *keys])
+    exact ``value``, ``units`` and ``lines``.
+
+    Each sale meets one row per customer (and attribute combination) carrying the
+    number of matching customer rows; adaptive execution broadcasts that table
+    when it is small and otherwise splits the guest account's skewed partition.
+    The lines are then aggregated per product code, map-side first, so the
+    catalogue join sees one row per code and key however hot a code is."""
+    attrs = list(customer_attrs)
+    s = sales.where(F.col("product_code").isNotNull() & F.col("customer_id").isNotNull()).select(
+        "product_code", "customer_id", "quantity", *keys
+    )
+    matches = customers.groupBy("customer_id", *attrs).agg(F.count(F.lit(1)).alias("_m"))
+    per_code = (
+        s.join(matches, "customer_id")
+        .groupBy("product_code", *attrs, *keys)
+        .agg(F.sum(F.col("quantity") * F.col("_m")).alias("units"), F.sum("_m").alias("lines"))
+    )
+    return reaggregate(with_value(per_code, products), [*attrs, *keys])
 
 
 def monthly_totals(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
