@@ -37,3 +37,25 @@ def top_k_per_group(
     )
     final = Window.partitionBy(*group_by).orderBy(*order)
     return candidates.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+
+
+def rank_within(
+    df: DataFrame, partition_by: Sequence[str], value: str, rank_col: str = "rank"
+) -> DataFrame:
+    """SQL ``rank()`` by ``value`` descending within ``partition_by``: 1 plus the
+    number of rows of the group with a strictly greater value (ties share a rank).
+
+    Rows are counted per (group, value), and a skew-safe running total of those
+    counts in descending value order gives each value its rank, so a group holding
+    a large share of the rows is still ranked by many tasks."""
+    from stockroom.operators.prefix import running_total
+
+    keys = [*partition_by, value]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    upto = running_total(counts, "_n", [F.col(value).desc()], partition_by=list(partition_by), out="_upto")
+    ranks = upto.select(*keys, (F.col("_upto") - F.col("_n") + 1).cast("int").alias(rank_col))
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(ranks[k])
+        cond = c if cond is None else cond & c
+    return df.join(ranks, cond).select(*[df[c] for c in df.columns], ranks[rank_col])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import age_band, completed_years, fold_gender, money, strict_date
-from stockroom.operators.ranking import top_k_per_group
+from stockroom.operators.ranking import rank_within, top_k_per_group
 from stockroom.operators.rollup import reaggregate, sales_rollup, with_matches, with_value
 from stockroom.plans.monthly import MONTH_KEYS, customer_lines, with_month
 from stockroom.sources import RetailTables
@@ -55,8 +55,7 @@ def revenue_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def revenue_by_region_month(sales: DataFrame, products: DataFrame, shops: DataFrame) -> DataFrame:
     v = valued(with_month(sales), products, ["shop_id", *MONTH_KEYS])
-    # The shop list has a fixed, small size, so it is broadcast.
-    m = with_matches(v, F.broadcast(shops), "shop_id", ["shop_state"])
+    m = with_matches(v, shops, "shop_id", ["shop_state"])
     r = reaggregate(m, ["shop_state", *MONTH_KEYS])
     return r.select("shop_state", *MONTH_KEYS, *_measures(units=False))
 
@@ -113,12 +112,11 @@ def revenue_by_staff(sales: DataFrame, products: DataFrame, staff: DataFrame) ->
 
 
 def staff_rank_in_shop(sales: DataFrame, products: DataFrame, staff: DataFrame) -> DataFrame:
+    """Staff ranked within their shop by the exact value they sold (ties share a
+    rank and leave a gap); a very large shop is still ranked by many tasks."""
     v = _staff_exact(sales, products, staff).where(F.col("value").isNotNull())
-    # One window partition per shop holds that shop's staff only.
-    w = Window.partitionBy("shop_id").orderBy(F.col("value").desc())
-    return v.select(
-        "shop_id", "staff_id", money("value").alias("revenue"), F.rank().over(w).cast("int").alias("rank_in_shop")
-    )
+    ranked = rank_within(v, ["shop_id"], "value", "rank_in_shop")
+    return ranked.select("shop_id", "staff_id", money("value").alias("revenue"), "rank_in_shop")
 
 
 def customer_lifetime_value(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def customer_age_distribution(customers: DataFrame, as_of: dt.date = AS_OF) -> D
 def staff_per_shop(staff: DataFrame, shops: DataFrame) -> DataFrame:
     """Staff counted per shop *name*: two shops with one name form one row; staff
     at a shop that is not in the shop list are not counted."""
-    joined = staff.join(F.broadcast(shops.select("shop_id", "shop_name")), "shop_id")
+    joined = staff.join(shops.select("shop_id", "shop_name"), "shop_id")
     return joined.groupBy("shop_name").agg(F.count("staff_name").alias("staff_number"))
 
 
@@ -108,7 +108,7 @@ def payroll_by_shop(staff: DataFrame, shops: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("staff_count"), F.sum("salary").cast("double").alias("total_salary")
     )
     names = shops.select("shop_id", "shop_name")
-    return per_shop.join(F.broadcast(names), "shop_id", "left").select(
+    return per_shop.join(names, "shop_id", "left").select(
         "shop_id", "shop_name", "staff_count", "total_salary"
     )
 

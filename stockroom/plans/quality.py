@@ -63,10 +63,16 @@ def staged_duplicate_codes(new_products: DataFrame) -> DataFrame:
 
 
 def shop_path_mismatch(sales: DataFrame, staff: DataFrame) -> DataFrame:
-    """Sales recorded at a shop other than the seller's own shop."""
+    """Sales recorded at a shop other than the seller's own shop.
+
+    Distinct (seller, shop) pairs of the fact are compared with the staff list
+    first; only sales behind a mismatched pair are then picked out, so the fact
+    is not shuffled against the staff table."""
+    s = sales.where(F.col("shop_id").isNotNull() & F.col("staff_id").isNotNull())
+    pairs = s.select("staff_id", "shop_id").distinct()
     seller = staff.select("staff_id", F.col("shop_id").alias("staff_shop_id"))
-    j = sales.where(F.col("shop_id").isNotNull()).join(seller, "staff_id")
-    return j.where(F.col("shop_id") != F.col("staff_shop_id")).select(
+    mismatched = pairs.join(seller, "staff_id").where(F.col("shop_id") != F.col("staff_shop_id"))
+    return s.join(mismatched, ["staff_id", "shop_id"]).select(
         "sales_id", "staff_id", F.col("shop_id").alias("sale_shop_id"), "staff_shop_id"
     )
 

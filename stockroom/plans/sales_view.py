@@ -32,13 +32,12 @@ def sales_view(
     sales: DataFrame, products: DataFrame, customers: DataFrame, staff: DataFrame, shops: DataFrame
 ) -> DataFrame:
     """The denormalised sales lines. Joins are inner equi-joins without hints:
-    adaptive execution broadcasts the sides that are small at run time and splits
-    skewed partitions (a hot product code) of the others; the shop list has a
-    fixed size and is always broadcast."""
+    adaptive execution broadcasts the sides whose measured size is small and
+    splits skewed partitions (a hot product code) of the others."""
     p = products.select("product_code", "product_description", "product_price")
     c = customers.select("customer_id", "customer_name")
     t = staff.select("staff_id", "staff_name")
-    h = F.broadcast(shops.select("shop_id", "shop_name"))
+    h = shops.select("shop_id", "shop_name")
     j = sales.join(p, "product_code").join(c, "customer_id").join(t, "staff_id").join(h, "shop_id")
     return j.select(
         "sales_id",
@@ -70,7 +69,7 @@ def sales_revenue_total(
     rolled = sales_rollup(sales, ["customer_id", "staff_id", "shop_id"], require=["customer_id", "staff_id", "shop_id"])
     m = with_matches(rolled, customers, "customer_id")
     m = with_matches(m, staff, "staff_id")
-    m = with_matches(m, F.broadcast(shops), "shop_id")
+    m = with_matches(m, shops, "shop_id")
     v = with_value(m, products)
     return v.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("sale_lines"),
@@ -92,19 +91,22 @@ def sales_view_exclusions(
 ) -> DataFrame:
     """Each sale the view leaves out, with the first failing reason:
     '<key> null' or '<key> unknown', keys checked in the order product, customer,
-    staff, shop."""
+    staff, shop.
+
+    The unknown values of each key are found from distinct values first (a small
+    set of orphans), and only those sets meet the fact rows, so the fact is not
+    shuffled once per dimension."""
     dims = {"products": products, "customers": customers, "staff": staff, "shops": shops}
     j = sales
     for key, table in EXCLUSION_CHECKS:
-        known = dims[table].select(key).distinct().withColumn(f"_known_{key}", F.lit(True))
-        if table == "shops":
-            known = F.broadcast(known)
-        j = j.join(known, key, "left")
+        used = sales.where(F.col(key).isNotNull()).select(key).distinct()
+        unknown = used.join(dims[table].select(key).distinct(), key, "left_anti")
+        j = j.join(unknown.withColumn(f"_unknown_{key}", F.lit(True)), key, "left")
     reason = None
     for key, _ in EXCLUSION_CHECKS:
         for cond, label in (
             (F.col(key).isNull(), f"{key} null"),
-            (F.col(f"_known_{key}").isNull(), f"{key} unknown"),
+            (F.col(f"_unknown_{key}").isNotNull(), f"{key} unknown"),
         ):
             reason = F.when(cond, label) if reason is None else reason.when(cond, label)
     return j.select("sales_id", reason.alias("reason")).where(F.col("reason").isNotNull())
