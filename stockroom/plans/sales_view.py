@@ -52,6 +52,36 @@ def sales_view(
     )
 
 
+# The sales lines in Spark SQL, over five table references (catalog tables or
+# Parquet paths). A view defined by this text is analysed again on every read, so
+# it always sees the tables' current contents.
+SALES_VIEW_SPARK_SQL = """
+SELECT s.sales_id, s.sales_date, c.customer_name, p.product_code, p.product_description, s.quantity,
+       CAST(round(s.quantity * p.product_price, 2) AS DOUBLE) AS total_amount, t.staff_name, h.shop_name
+FROM {dim_sales} s
+JOIN {products} p ON s.product_code = p.product_code
+JOIN {customers} c ON s.customer_id = c.customer_id
+JOIN {staff} t ON s.staff_id = t.staff_id
+JOIN {shops} h ON s.shop_id = h.shop_id
+"""
+
+VIEW_TABLES = ["dim_sales", "products", "customers", "staff", "shops"]
+
+
+def sales_view_sql(tables: dict[str, str]) -> str:
+    """The view text over the given table references."""
+    return SALES_VIEW_SPARK_SQL.format(**tables)
+
+
+def register_sales_view(spark: SparkSession, view: str, tables_dir: str) -> DataFrame:
+    """Register ``view`` (a session view) over the Parquet feeds in ``tables_dir``
+    and return it; every read of the view re-reads the files."""
+    base = tables_dir.rstrip("/")
+    refs = {t: f"parquet.`{base}/{t}.parquet`" for t in VIEW_TABLES}
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS {sales_view_sql(refs)}")
+    return spark.table(view)
+
+
 def sales_detail_preview(view: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` view rows by sales_id, then the other columns (NULLs first).
     Spark plans this as a per-task top-n, so it never sorts the whole view."""
@@ -121,7 +151,7 @@ def _dims(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
 
 
 def sales_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_view(*_dims(spark, tables_dir))
+    return register_sales_view(spark, "sales_view", tables_dir)
 
 
 def sales_detail_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:

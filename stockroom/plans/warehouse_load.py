@@ -27,6 +27,7 @@ from stockroom.plans.loads import (
     typed_customers,
     new_warehouse,
 )
+from stockroom.plans.sales_view import VIEW_TABLES, sales_view_sql
 from stockroom.sources import RetailTables, Warehouse
 
 LOAD_ORDER = ["shops", "staff", "customers", "products", "dim_sales"]
@@ -46,18 +47,6 @@ ORPHAN_AUDIT = T.StructType(
     ]
 )
 
-# The denormalised sales lines over the warehouse tables, in Spark SQL.
-SALES_VIEW_SPARK_SQL = """
-SELECT s.sales_id, s.sales_date, c.customer_name, p.product_code, p.product_description, s.quantity,
-       CAST(round(s.quantity * p.product_price, 2) AS DOUBLE) AS total_amount, t.staff_name, h.shop_name
-FROM {db}.dim_sales s
-JOIN {db}.products p ON s.product_code = p.product_code
-JOIN {db}.customers c ON s.customer_id = c.customer_id
-JOIN {db}.staff t ON s.staff_id = t.staff_id
-JOIN {db}.shops h ON s.shop_id = h.shop_id
-"""
-
-
 def create_warehouse_tables(wh: Warehouse) -> None:
     wh.create()
     wh.create_table("shops", schemas.SHOPS)
@@ -81,7 +70,7 @@ def load_warehouse(wh: Warehouse, feeds: RetailTables) -> DataFrame:
     keyed = dense_keys(feeds.sales.select(*SALES_COLUMNS), SALES_KEY_ORDER, key="sales_key", start=0)
     wh.overwrite("dim_sales", keyed.withColumn("load_batch", F.lit(1)), required=["sales_key", "sales_id"])
 
-    wh.create_view("sales_view", SALES_VIEW_SPARK_SQL.format(db=f"`{wh.database}`"))
+    wh.create_view("sales_view", sales_view_sql({t: wh.name(t) for t in VIEW_TABLES}))
     store_audits(wh)
     return table_counts(wh)
 

@@ -207,3 +207,35 @@ def test_warehouse_load_twice_and_view_sees_current_tables(spark, data_root):
     assert spark.table(f"{wh.database}.sales_view").count() == 0
     audits = {r[0] for r in wh.table("key_audit").select("table_name").distinct().collect()}
     assert "dim_sales" in audits
+
+
+def test_sales_view_job_registers_a_view_that_rereads_files(spark, tmp_path, data_root):
+    import shutil
+
+    from stockroom.plans.sales_view import register_sales_view
+
+    for t in ["dim_sales", "products", "customers", "staff", "shops"]:
+        shutil.copy(f"{data_root}/sf0.001/{t}.parquet", tmp_path / f"{t}.parquet")
+    view = register_sales_view(spark, "sales_view_test", str(tmp_path))
+    before = view.count()
+    assert before > 0
+    # Replace the catalogue file (copied above by this test) with an empty catalogue.
+    spark.read.parquet(str(tmp_path / "products.parquet")).limit(0).write.parquet(str(tmp_path / "empty"))
+    (tmp_path / "products.parquet").unlink()
+    shutil.copytree(tmp_path / "empty", tmp_path / "products.parquet")
+    assert spark.table("sales_view_test").count() == 0
+
+
+def test_signup_batches_continue_from_the_new_maximum(spark):
+    from stockroom.plans.loads import create_customer_tables, register_signups
+
+    wh = new_warehouse(spark, "signup_test")
+    create_customer_tables(wh)
+    wh.append("customer_master", customers(spark))
+    signup = spark.createDataFrame(
+        [(dt.datetime(2026, 1, 1, 9), "New Example", "ZZ2 1ZZ", "n@example.test", "007", "2000-01-01", "F", "Standard", "Active")] * 2,
+        schemas.CUSTOMER_SIGNUPS,
+    )
+    first = sorted(r["customer_id"] for r in register_signups(wh, signup).collect())
+    second = sorted(r["customer_id"] for r in register_signups(wh, signup).collect())
+    assert first == [4, 5] and second == [6, 7]
