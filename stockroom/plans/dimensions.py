@@ -130,6 +130,45 @@ def shops_without_staff(shops: DataFrame, staff: DataFrame) -> DataFrame:
     return shops.join(staffed, "shop_id", "left_anti").select("shop_id", "shop_name")
 
 
+COVER_WINDOW_DAYS = 28
+
+
+def stock_cover_days(products: DataFrame, sales: DataFrame, window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
+    """Days of stock cover per product code: stock on hand (all catalogue rows of
+    the code) divided by the average daily units sold over the last
+    ``window_days`` days up to the latest sale day. Codes sold nowhere in the
+    window have NULL cover.
+
+    The latest sale day is one number, read first; the window then becomes a
+    literal date filter that reaches the Parquet scan."""
+    last = sales.agg(F.max(F.to_date("sales_date"))).first()[0]
+    stock = products.groupBy("product_code").agg(F.sum("product_quantity").cast("bigint").alias("stock_on_hand"))
+    if last is None:
+        recent = stock.select("product_code").withColumn("units_in_window", F.lit(0).cast("bigint")).limit(0)
+    else:
+        start = last - dt.timedelta(days=window_days - 1)
+        recent = (
+            sales.where(
+                (F.col("sales_date") >= F.lit(dt.datetime.combine(start, dt.time())))
+                & F.col("product_code").isNotNull()
+                & F.col("quantity").isNotNull()
+            )
+            .groupBy("product_code")
+            .agg(F.sum("quantity").cast("bigint").alias("units_in_window"))
+        )
+    j = stock.join(recent, "product_code", "left").withColumn(
+        "units_in_window", F.coalesce(F.col("units_in_window"), F.lit(0).cast("bigint"))
+    )
+    daily = F.col("units_in_window") / F.lit(float(window_days))
+    return j.select(
+        "product_code",
+        "stock_on_hand",
+        "units_in_window",
+        daily.alias("avg_daily_units"),
+        F.when(F.col("units_in_window") > 0, F.col("stock_on_hand") / daily).alias("cover_days"),
+    )
+
+
 # -- jobs -------------------------------------------------------------------------
 
 
@@ -181,6 +220,11 @@ def customers_without_purchase_job(spark: SparkSession, tables_dir: str) -> Data
     return customers_without_purchase(t.customers, t.sales)
 
 
+def stock_cover_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = RetailTables(spark, tables_dir)
+    return stock_cover_days(t.products, t.sales)
+
+
 def shops_without_staff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = RetailTables(spark, tables_dir)
     return shops_without_staff(t.shops, t.staff)
@@ -273,3 +317,15 @@ SHOPS_WITHOUT_STAFF_SQL = """
 SELECT shop_id, shop_name FROM shops h
 WHERE NOT EXISTS (SELECT 1 FROM staff t WHERE t.shop_id = h.shop_id)
 """
+
+STOCK_COVER_DAYS_SQL = """
+WITH last AS (SELECT max(CAST(sales_date AS DATE)) AS d FROM dim_sales),
+stock AS (SELECT product_code, CAST(sum(product_quantity) AS BIGINT) AS stock_on_hand FROM products GROUP BY 1),
+recent AS (SELECT product_code, CAST(sum(quantity) AS BIGINT) AS u FROM dim_sales
+           WHERE CAST(sales_date AS DATE) >= (SELECT d FROM last) - INTERVAL 27 DAY
+             AND product_code IS NOT NULL AND quantity IS NOT NULL GROUP BY 1)
+SELECT s.product_code, s.stock_on_hand, coalesce(r.u, 0) AS units_in_window,
+       coalesce(r.u, 0) / 28.0 AS avg_daily_units,
+       CASE WHEN coalesce(r.u, 0) > 0 THEN s.stock_on_hand / (r.u / 28.0) END AS cover_days
+FROM stock s LEFT JOIN recent r ON s.product_code = r.product_code
+"""
