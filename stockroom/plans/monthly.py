@@ -109,11 +109,15 @@ def latest_month(growth: DataFrame) -> DataFrame:
 def latest_month_independent_max(growth: DataFrame) -> DataFrame:
     """The literal form: the row whose month number is the greatest month number
     and whose year is the greatest year, each maximum taken separately. Empty
-    when the last year has no sales in the highest month number seen."""
-    maxima = growth.agg(F.max("month_of_sale").alias("_m"), F.max("year").alias("_y"))
-    return growth.join(
-        maxima, (F.col("month_of_sale") == F.col("_m")) & (F.col("year") == F.col("_y"))
-    ).select("year", "month", "total_sales", "month_growth")
+    when the last year has no sales in the highest month number seen. The maxima
+    come from a window over all month rows, which are few."""
+    everything = Window.partitionBy()
+    return (
+        growth.withColumn("_m", F.max("month_of_sale").over(everything))
+        .withColumn("_y", F.max("year").over(everything))
+        .where((F.col("month_of_sale") == F.col("_m")) & (F.col("year") == F.col("_y")))
+        .select("year", "month", "total_sales", "month_growth")
+    )
 
 
 def cumulative_monthly_sales(monthly: DataFrame) -> DataFrame:
