@@ -105,11 +105,16 @@ class Warehouse:
 
     def replace(self, table: str, df: DataFrame, required: Iterable[str] = ()) -> None:
         """Replace ``table``'s contents with ``df``, which may read ``table`` itself."""
+        self.write_scratch(table, df, required)
+        self.finish_replace(table)
+
+    def write_scratch(self, table: str, df: DataFrame, required: Iterable[str] = ()) -> None:
+        """Write ``df``, conformed to ``table``, as the scratch table that
+        ``finish_replace`` later copies over ``table``."""
         scratch = table + SCRATCH_SUFFIX
         self.drop(scratch)
         conformed = self._conform(table, df, required)
         conformed.write.format("parquet").saveAsTable(f"{self.database}.{scratch}")
-        self.finish_replace(table)
 
     def has_pending_replace(self, table: str) -> bool:
         return self.exists(table + SCRATCH_SUFFIX)
