@@ -12,7 +12,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _date(value: Column | str | dt.date) -> Column:
+def _date(value: Column | str | dt.date | None) -> Column:
+    if value is None:
+        return F.current_date()
     if isinstance(value, dt.date):
         return F.lit(value)
     return _col(value)
@@ -30,8 +32,8 @@ def strict_date(text: Column | str) -> Column:
     )
 
 
-def completed_years(start: Column | str, as_of: Column | str | dt.date) -> Column:
-    """Whole years from ``start`` to ``as_of``.
+def completed_years(start: Column | str, as_of: Column | str | dt.date | None = None) -> Column:
+    """Whole years from ``start`` to ``as_of`` (today, fixed for the query, when None).
 
     The largest n whose n-th anniversary is on or before ``as_of``, where an
     anniversary falls on the same day of the month, or on the month's last day if

@@ -152,13 +152,13 @@ def revenue_by_membership_month(sales: DataFrame, products: DataFrame, customers
     )
 
 
-def customer_age_bands(customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def customer_age_bands(customers: DataFrame, as_of: dt.date | None = AS_OF) -> DataFrame:
     """customers with an ``age_band`` column (age from the strict birth date)."""
     return customers.withColumn("age_band", age_band(completed_years(strict_date("birth_date"), as_of)))
 
 
 def revenue_by_age_band(
-    sales: DataFrame, products: DataFrame, customers: DataFrame, as_of: dt.date = AS_OF
+    sales: DataFrame, products: DataFrame, customers: DataFrame, as_of: dt.date | None = AS_OF
 ) -> DataFrame:
     v = customer_lines(sales, products, customer_age_bands(customers, as_of), [], ["age_band"])
     return v.select("age_band", money("value").alias("total_sales"), F.col("lines").cast("bigint").alias("sale_lines"))

@@ -41,7 +41,7 @@ def stock_value_by_category(products: DataFrame) -> DataFrame:
     )
 
 
-def customer_ages(customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def customer_ages(customers: DataFrame, as_of: dt.date | None = AS_OF) -> DataFrame:
     """The customer rows as stored, with birth_date parsed strictly (NULL when it
     is not a valid yyyy-MM-dd date) and ``age`` in completed years on ``as_of``."""
     born = strict_date("birth_date")
@@ -59,7 +59,7 @@ def customer_ages(customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     )
 
 
-def customer_age_distribution(customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def customer_age_distribution(customers: DataFrame, as_of: dt.date | None = AS_OF) -> DataFrame:
     """Distinct customers per age band and folded gender."""
     c = customers.select(
         "customer_id",
@@ -80,7 +80,7 @@ def shop_emails(shops: DataFrame, domain: str = SHOP_DOMAIN) -> DataFrame:
     return shops.select("shop_id", F.concat("shop_id", F.lit("@" + domain)).alias("shop_email"))
 
 
-def staff_tenure(staff: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def staff_tenure(staff: DataFrame, as_of: dt.date | None = AS_OF) -> DataFrame:
     return staff.select(
         "staff_id",
         "shop_id",

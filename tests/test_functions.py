@@ -132,3 +132,8 @@ def test_money_rounds_decimal_half_away_from_zero(spark):
 def test_month_name(spark):
     df = spark.createDataFrame([(2026, 9), (None, None)], "year int, month_of_sale int")
     assert [r[0] for r in df.select(month_name()).collect()] == ["Sep", None]
+
+
+def test_completed_years_defaults_to_today(spark):
+    born = dt.date(dt.date.today().year - 30, 1, 1)
+    assert one(spark, completed_years("x"), born, "x date") == 30
