@@ -16,14 +16,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.functions import money, month_name
-from stockroom.plans.loads import new_warehouse, split_by_sales_id
-from stockroom.plans.monthly import MONTH_KEYS, MONTHLY_SALES_SQL, monthly_totals
-from stockroom.sources import RetailTables, Warehouse
+from stockroom.plans.monthly import MONTH_KEYS, monthly_totals
+from stockroom.sources import Warehouse
 
 STORE = "monthly_sales_store"
 COUNTED = "monthly_sales_counted"
@@ -97,15 +96,3 @@ def refresh_monthly_sales(wh: Warehouse, batch: DataFrame, products: DataFrame,
 
 def stored_monthly_sales(wh: Warehouse) -> DataFrame:
     return wh.table(STORE).select(*MONTH_KEYS, "month", "total_sales")
-
-
-def incremental_monthly_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = RetailTables(spark, tables_dir)
-    wh = new_warehouse(spark, "monthly_store")
-    history, batch = split_by_sales_id(t.sales)
-    refresh_monthly_sales(wh, history, t.products, t.customers)
-    refresh_monthly_sales(wh, batch, t.products, t.customers)
-    return stored_monthly_sales(wh)
-
-
-INCREMENTAL_MONTHLY_REFRESH_SQL = MONTHLY_SALES_SQL

@@ -14,8 +14,6 @@ batch continues from the table's current maximum (``stockroom.operators.prefix``
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,24 +194,6 @@ def append_sales(wh: Warehouse, rows: DataFrame, batch: int = 1) -> None:
     wh.append("dim_sales", keyed.withColumn("load_batch", F.lit(batch)), required=["sales_key", "sales_id"])
 
 
-def median_sales_id(sales: DataFrame) -> int | None:
-    """The ceil(d/2)-th smallest of the d distinct sales ids (None if none)."""
-    ids = sales.where(F.col("sales_id").isNotNull()).select("sales_id").distinct()
-    ranked = dense_keys(ids, ["sales_id"], key="_rank")
-    d = ranked.count()
-    if d == 0:
-        return None
-    return ranked.where(F.col("_rank") == math.ceil(d / 2)).first()["sales_id"]
-
-
-def split_by_sales_id(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(history, new batch): rows with sales_id up to the median id, and the rest."""
-    m = median_sales_id(sales)
-    if m is None:
-        return sales, sales.where(F.lit(False))
-    return sales.where(F.col("sales_id") <= m), sales.where(~(F.col("sales_id") <= m))
-
-
 # -- jobs -------------------------------------------------------------------------
 
 
@@ -256,14 +236,6 @@ def sales_fact_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.table("dim_sales").select("sales_key", *SALES_COLUMNS)
 
 
-def sales_keys_two_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, "sales_fact")
-    history, batch = split_by_sales_id(RetailTables(spark, tables_dir).sales)
-    append_sales(wh, history, batch=1)
-    append_sales(wh, batch, batch=2)
-    return wh.table("dim_sales").select("sales_key", F.col("load_batch").alias("batch"), *SALES_COLUMNS)
-
-
 # -- reference SQL (DuckDB) -------------------------------------------------------
 
 _DIGITS = "regexp_full_match({c}, '\\s*[0-9]+\\s*')"
@@ -319,14 +291,3 @@ _SALES_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in SALES_KEY_ORDER)
 SALES_FACT_LOAD_SQL = f"""
 SELECT row_number() OVER (ORDER BY {_SALES_ORDER_SQL}) AS sales_key, {', '.join(SALES_COLUMNS)} FROM dim_sales
 """
-
-SALES_KEYS_TWO_BATCHES_SQL = f"""
-WITH ids AS (SELECT DISTINCT sales_id FROM dim_sales),
-r AS (SELECT sales_id, row_number() OVER (ORDER BY sales_id) AS rn, count(*) OVER () AS d FROM ids),
-m AS (SELECT sales_id AS m FROM r WHERE rn = CAST(ceil(d / 2.0) AS BIGINT)),
-b AS (SELECT s.*, CAST(CASE WHEN s.sales_id <= (SELECT m FROM m) THEN 1 ELSE 2 END AS INTEGER) AS batch FROM dim_sales s)
-SELECT row_number() OVER (PARTITION BY batch ORDER BY {_SALES_ORDER_SQL})
-       + CASE WHEN batch = 2 THEN (SELECT count(*) FROM b WHERE batch = 1) ELSE 0 END AS sales_key,
-       batch, {', '.join(SALES_COLUMNS)}
-FROM b
-"""
