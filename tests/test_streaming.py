@@ -112,3 +112,28 @@ def test_restock_stream_equals_the_cycle(spark):
     expected = sorted(tuple(r) for r in restock(spark.createDataFrame(catalogue, schemas.PRODUCTS), staged).collect())
     assert sorted(tuple(r) for r in wh.table("products").collect()) == expected
     assert {r[0] for r in wh.table("restock_rejected").select("delivery_id").distinct().collect()} == {4}
+
+
+def test_restock_stream_with_deliveries_arriving_newest_first(spark):
+    feed = tempfile.mkdtemp(prefix="deliveries-")
+    arrow = pa.schema(
+        [("delivery_id", pa.int64()), ("delivered_at", pa.timestamp("us")), ("product_code", pa.string()),
+         ("product_name", pa.string()), ("product_description", pa.string()), ("product_category", pa.string()),
+         ("product_price", pa.decimal128(12, 2)), ("product_colour", pa.string()), ("product_quantity", pa.int32())]
+    )
+    deliveries = [
+        [(d, dt.datetime(2025, 2, d), c, f"n{d}", f"d{d}", f"c{d}", Decimal(f"{d}.10"), f"k{d}", d) for c in ("T0", "NEW")]
+        for d in range(1, 5)
+    ]
+    catalogue = [("T0", "n", "d", "c", Decimal("2.50"), "k", 1)]
+    wh = new_warehouse(spark, "restock_order_test")
+    cycle.create_restock_tables(wh)
+    wh.append(cycle.CATALOGUE, spark.createDataFrame(catalogue, schemas.PRODUCTS))
+    for n, d in enumerate(reversed(deliveries)):
+        cols = list(zip(*d))
+        pq.write_table(pa.table({f.name: list(c) for f, c in zip(arrow, cols)}, schema=arrow),
+                       os.path.join(feed, f"new_products-{n:03d}.parquet"))
+        restock_stream(spark, feed, wh, f"{wh.location}/cp").awaitTermination()
+    got = {r["product_code"]: tuple(r) for r in wh.table("products").collect()}
+    assert got["T0"] == ("T0", "n4", "d", "c", Decimal("4.10"), "k", 11)
+    assert got["NEW"] == ("NEW", "n4", "d1", "c1", Decimal("4.10"), "k1", 10)
