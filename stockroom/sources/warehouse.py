@@ -110,12 +110,23 @@ class Warehouse:
 
     def write_scratch(self, table: str, df: DataFrame, required: Iterable[str] = ()) -> None:
         """Write ``df``, conformed to ``table``, as the scratch table that
-        ``finish_replace`` later copies over ``table``."""
+        ``finish_replace`` later copies over ``table``. A scratch table left by an
+        unfinished replace is never overwritten silently: finish or discard it
+        first."""
         scratch = table + SCRATCH_SUFFIX
-        self.drop(scratch)
+        if self.exists(scratch):
+            raise RuntimeError(
+                f"an earlier replace of {self.database}.{table} did not finish; "
+                "call finish_replace or discard_replace first"
+            )
         conformed = self._conform(table, df, required)
         conformed.write.format("parquet").saveAsTable(f"{self.database}.{scratch}")
 
+    def discard_replace(self, table: str) -> None:
+        """Drop the scratch table of an unfinished replace of ``table``, leaving
+        ``table`` as it is."""
+        self.drop(table + SCRATCH_SUFFIX)
+
     def has_pending_replace(self, table: str) -> bool:
         return self.exists(table + SCRATCH_SUFFIX)
 
