@@ -14,16 +14,35 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a cluster running these jobs should have. Adaptive execution re-plans
-# joins from runtime sizes, coalesces small shuffle partitions and splits skewed
-# join partitions (hot product codes, the guest customer account).
+# joins from measured sizes (broadcasting only sides under the threshold), merges
+# small shuffle partitions towards the advisory size and splits skewed join
+# partitions (a hot product code, the guest customer account). Refreshes rewrite
+# only the month partitions they touch. Streaming state (seen sales ids, running
+# totals) lives in RocksDB so it can outgrow executor memory.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+def unset_recommendations(spark: SparkSession) -> dict[str, str]:
+    """Recommended settings this session does not have (for a start-up check)."""
+    out = {}
+    for key, value in RECOMMENDED_CONF.items():
+        try:
+            current = spark.conf.get(key)
+        except Exception:
+            current = None
+        if current != value:
+            out[key] = value
+    return out
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this library's tables, checkpoints and state.
 
