@@ -42,7 +42,8 @@ def late_sales(arrived: DataFrame) -> DataFrame:
         include_current=False,
     )
     late = seen.where(F.col("sales_date") < F.col("latest_seen_before"))
-    hours = (F.unix_micros(F.col("latest_seen_before").cast("timestamp")) - F.unix_micros(F.col("sales_date").cast("timestamp"))) / 3.6e9
+    # Wall-clock difference of two zone-less times; no session time zone applies.
+    hours = F.timestamp_diff("MICROSECOND", F.col("sales_date"), F.col("latest_seen_before")) / 3.6e9
     band = None
     for label, limit in LATENESS_BANDS:
         band = F.when(hours < limit, label) if band is None else band.when(hours < limit, label)

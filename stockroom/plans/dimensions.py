@@ -149,7 +149,7 @@ def stock_cover_days(products: DataFrame, sales: DataFrame, window_days: int = C
         start = last - dt.timedelta(days=window_days - 1)
         recent = (
             sales.where(
-                (F.col("sales_date") >= F.lit(dt.datetime.combine(start, dt.time())))
+                (F.col("sales_date") >= F.expr(f"TIMESTAMP_NTZ '{start.isoformat()} 00:00:00'"))
                 & F.col("product_code").isNotNull()
                 & F.col("quantity").isNotNull()
             )

@@ -8,6 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from stockroom.plans import arrivals, estimates
 from tests.conftest import tables_dir
@@ -72,3 +73,22 @@ def test_top_products_meet_the_share_bounds(spark, data_root):
     total = units.sum()
     assert set(units[units >= 0.01 * total].index) <= set(got.index)
     assert all(units[c] >= 0.005 * total and abs(got[c] - units[c]) <= 0.001 * total for c in got.index)
+
+
+def test_lateness_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from stockroom import schemas
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        # made-up lines around the March clock change
+        rows = [(1, dt.datetime(2026, 3, 29, 3, 30), "T0", 1, 1, 1, "S"), (2, dt.datetime(2026, 3, 29, 0, 30), "T0", 1, 1, 1, "S")]
+        feed = spark.createDataFrame(rows, schemas.SALES).select(
+            "*", F.lit("f").alias("arrival_file"), F.monotonically_increasing_id().alias("arrival_row")
+        )
+        late = arrivals.late_sales(feed).collect()
+        assert [(r["sales_id"], r["hours_late"]) for r in late] == [(2, 3.0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

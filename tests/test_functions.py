@@ -137,3 +137,11 @@ def test_month_name(spark):
 def test_completed_years_defaults_to_today(spark):
     born = dt.date(dt.date.today().year - 30, 1, 1)
     assert one(spark, completed_years("x"), born, "x date") == 30
+
+
+def test_recommended_settings_report(spark):
+    from stockroom.session import RECOMMENDED_CONF, unset_recommendations
+
+    missing = unset_recommendations(spark)
+    assert set(missing) <= set(RECOMMENDED_CONF)
+    assert "spark.sql.adaptive.enabled" not in missing
