@@ -34,7 +34,7 @@ def with_arrival(sales_with_metadata: DataFrame) -> DataFrame:
 def late_sales(arrived: DataFrame) -> DataFrame:
     """Late lines of a feed with arrival positions (see ``with_arrival``)."""
     seen = running_total(
-        arrived.select("sales_id", "sales_date", "arrival_file", "arrival_row"),
+        arrived.select("sales_id", "sales_date", "quantity", "arrival_file", "arrival_row"),
         "sales_date",
         [F.col("arrival_file").asc(), F.col("arrival_row").asc()],
         out="latest_seen_before",
@@ -51,6 +51,7 @@ def late_sales(arrived: DataFrame) -> DataFrame:
     return late.select(
         "sales_id",
         "sales_date",
+        "quantity",
         "arrival_file",
         "arrival_row",
         "latest_seen_before",
@@ -59,6 +60,27 @@ def late_sales(arrived: DataFrame) -> DataFrame:
     )
 
 
+def late_sales_summary(late: DataFrame, sales: DataFrame) -> DataFrame:
+    """Late lines (see ``late_sales``) per lateness band: lines, units, average and
+    greatest hours late, and the band's share of all dated lines of ``sales``."""
+    dated = sales.where(F.col("sales_date").isNotNull()).count()
+    per_band = late.groupBy("lateness").agg(
+        F.count(F.lit(1)).alias("late_lines"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.avg("hours_late").alias("avg_hours_late"),
+        F.max("hours_late").alias("max_hours_late"),
+    )
+    return per_band.withColumn("share_of_lines", F.col("late_lines") / F.lit(max(dated, 1)))
+
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.SALES).parquet(f"{tables_dir.rstrip('/')}/dim_sales.parquet")
+
+
+def late_sales_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = _feed(spark, tables_dir)
+    return late_sales_summary(late_sales(with_arrival(feed)), feed)
+
+
 def late_sales_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = spark.read.schema(schemas.SALES).parquet(f"{tables_dir.rstrip('/')}/dim_sales.parquet")
-    return late_sales(with_arrival(feed))
+    return late_sales(with_arrival(_feed(spark, tables_dir)))

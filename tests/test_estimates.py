@@ -92,3 +92,14 @@ def test_lateness_ignores_the_session_time_zone(spark):
         assert [(r["sales_id"], r["hours_late"]) for r in late] == [(2, 3.0)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_late_summary_adds_up_the_late_lines(spark, data_root):
+    root = tables_dir(data_root, "odd")
+    lines = arrivals.late_sales_report_job(spark, root).toPandas()
+    summary = arrivals.late_sales_summary_job(spark, root).toPandas().set_index("lateness")
+    counts = lines.groupby("lateness").size()
+    assert summary["late_lines"].to_dict() == counts.to_dict()
+    assert summary["units"].sum() == lines["quantity"].sum()
+    dated = _feed(root, "dim_sales")["sales_date"].notna().sum()
+    assert abs(summary["share_of_lines"].sum() - len(lines) / dated) < 1e-12
