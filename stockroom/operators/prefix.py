@@ -43,12 +43,17 @@ def running_total(
     out: str = "running_total",
     how: str = "sum",
     include_current: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``how`` ('sum' or 'max') of ``value`` over every earlier
     row of its ``partition_by`` group in ``order``, and over this row too when
     ``include_current``. NULL values add nothing: a running sum starts at 0 and a
     running max is NULL until a value is seen. ``order`` must be total within a
-    group, or ties are taken in an arbitrary order."""
+    group, or ties are taken in an arbitrary order.
+
+    ``partitions`` is the number of ranges the rows are cut into (default: the
+    session's ``spark.sql.shuffle.partitions``); size it so that one range fits a
+    task comfortably, since ranges are not split afterwards."""
     if how not in ("sum", "max"):
         raise ValueError(f"unsupported running aggregate: {how}")
     agg = F.sum if how == "sum" else F.max
@@ -56,7 +61,13 @@ def running_total(
     work_root(df.sparkSession)
     keys = list(partition_by)
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    ranged = df.orderBy(*sort).withColumn("_task", F.spark_partition_id()).checkpoint(eager=True)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *sort)
+        .sortWithinPartitions(*sort)
+        .withColumn("_task", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
 
     last = Window.currentRow if include_current else -1
     within = Window.partitionBy("_task", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
@@ -75,7 +86,11 @@ def running_total(
 
 
 def dense_keys(
-    df: DataFrame, order_by: Sequence[str], key: str = "key", start: int | Column = 0
+    df: DataFrame,
+    order_by: Sequence[str],
+    key: str = "key",
+    start: int | Column = 0,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Number every row of ``df`` from ``start + 1`` in ascending ``order_by``
     (NULLs first, the remaining columns breaking ties), with no gaps.
@@ -90,7 +105,7 @@ def dense_keys(
     rest = [c for c in cols if c not in order_by]
     order = [F.col(c).asc_nulls_first() for c in [*order_by, *rest]]
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    numbered = running_total(distinct, "_copies", order, out="_upto")
+    numbered = running_total(distinct, "_copies", order, out="_upto", partitions=partitions)
     base = start if isinstance(start, Column) else F.lit(start).cast("bigint")
     numbered = numbered.withColumn("_first", base + F.col("_upto") - F.col("_copies") + 1)
 

@@ -76,3 +76,11 @@ def test_running_max_excluding_current_row(spark):
         for r in running_total(df, "v", [F.col("pos").asc()], out="m", how="max", include_current=False).collect()
     )
     assert got == {0: None, 1: 5, 2: 5, 3: 5, 4: 7, 5: 7, 6: 7}
+
+
+def test_dense_keys_do_not_depend_on_the_number_of_ranges(spark):
+    rows = _rows(200, 9)
+    df = spark.createDataFrame(rows, "day int, code string, q int")
+    few = sorted(tuple(r) for r in dense_keys(df, ["day", "code", "q"], key="k", partitions=2).collect())
+    many = sorted(tuple(r) for r in dense_keys(df, ["day", "code", "q"], key="k", partitions=37).collect())
+    assert few == many == _expected_keys(rows, 0)
