@@ -25,7 +25,7 @@ from stockroom.plans.loads import new_warehouse
 from stockroom.plans.monthly import MONTHLY_SALES_SQL
 from stockroom.session import fresh_dir
 from stockroom.sources import RetailTables, Warehouse
-from stockroom.streaming.feeds import exact_value, feed_stream, merge_by_key, start
+from stockroom.streaming.feeds import feed_stream, merge_by_key, start
 
 SALES_COLUMNS = schemas.SALES.fieldNames()
 MONTHLY_RESULTS = "monthly_sales_live"
@@ -50,6 +50,14 @@ def dedup_sales_stream(
     return start(writer, checkpoint, until_caught_up, path=target)
 
 
+def _prices(products: DataFrame) -> DataFrame:
+    """One row per code: the summed price and the number of catalogue rows, so a
+    code listed many times multiplies no stream rows."""
+    return products.groupBy("product_code").agg(
+        F.sum("product_price").alias("price_sum"), F.count(F.lit(1)).alias("listings")
+    )
+
+
 def monthly_sales_stream(
     spark: SparkSession, source_dir: str, products: DataFrame, customers: DataFrame, wh: Warehouse,
     checkpoint: str, files_per_batch: int | None = None, until_caught_up: bool = True,
@@ -57,12 +65,12 @@ def monthly_sales_stream(
     """Monthly totals of sales with a known product and customer (every matching
     dimension row counts), joined to the dimensions as they stand."""
     stream = feed_stream(spark, source_dir, "dim_sales", files_per_batch)
-    lines = stream.join(products.select("product_code", "product_price"), "product_code").join(
-        customers.select("customer_id"), "customer_id"
-    )
+    matches = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_rows"))
+    lines = stream.join(_prices(products), "product_code").join(matches, "customer_id")
+    value = F.col("quantity") * F.col("price_sum") * F.col("customer_rows")
     totals = lines.groupBy(
         F.year("sales_date").alias("year"), F.month("sales_date").alias("month_of_sale")
-    ).agg(F.sum(exact_value()).alias("value"))
+    ).agg(F.sum(value).alias("value"))
     writer = totals.writeStream.outputMode("update").foreachBatch(
         merge_by_key(wh, MONTHLY_RESULTS, ["year", "month_of_sale"])
     )
@@ -74,9 +82,9 @@ def shop_daily_revenue_stream(
     checkpoint: str, files_per_batch: int | None = None, until_caught_up: bool = True,
 ) -> StreamingQuery:
     stream = feed_stream(spark, source_dir, "dim_sales", files_per_batch)
-    lines = stream.join(products.select("product_code", "product_price"), "product_code")
+    lines = stream.join(_prices(products), "product_code")
     totals = lines.groupBy("shop_id", F.to_date("sales_date").alias("sale_day")).agg(
-        F.sum(exact_value()).alias("value"), F.count(F.lit(1)).alias("sale_lines")
+        F.sum(F.col("quantity") * F.col("price_sum")).alias("value"), F.sum("listings").alias("sale_lines")
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(
         merge_by_key(wh, SHOP_DAILY_RESULTS, ["shop_id", "sale_day"])
@@ -91,7 +99,7 @@ def monthly_results(wh: Warehouse) -> DataFrame:
 
 def shop_daily_results(wh: Warehouse) -> DataFrame:
     r = wh.table(SHOP_DAILY_RESULTS)
-    return r.select("shop_id", "sale_day", money("value").alias("revenue"), "sale_lines")
+    return r.select("shop_id", "sale_day", money("value").alias("revenue"), F.col("sale_lines").cast("bigint"))
 
 
 # -- jobs: run each stream over the feed until it has caught up -------------------
