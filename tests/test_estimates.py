@@ -103,3 +103,57 @@ def test_late_summary_adds_up_the_late_lines(spark, data_root):
     assert summary["units"].sum() == lines["quantity"].sum()
     dated = _feed(root, "dim_sales")["sales_date"].notna().sum()
     assert abs(summary["share_of_lines"].sum() - len(lines) / dated) < 1e-12
+
+
+def _arrived(spark, rows):
+    from stockroom import schemas
+
+    feed = spark.createDataFrame([r[1:] for r in rows], schemas.SALES)
+    order = spark.createDataFrame([(r[1], r[0]) for r in rows], "sales_id long, pos long")
+    return feed.join(order, "sales_id").select(*feed.columns, F.lit("f").alias("arrival_file"), F.col("pos").alias("arrival_row"))
+
+
+def test_late_lines_on_built_rows(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 1, 1, 12, 0)
+    h = dt.timedelta(hours=1)
+    # made-up feed: (arrival position, sales_id, sales_date, code, quantity, customer, staff, shop)
+    rows = [
+        (0, 1, t, "A", 1, 1, 1, "S"),
+        (1, 2, None, "A", 1, 1, 1, "S"),  # no date: never late, moves nothing
+        (2, 3, t + 2 * h, "A", 2, 1, 1, "S"),
+        (3, 4, t + 2 * h, "A", 1, 1, 1, "S"),  # same time as the latest: not late
+        (4, 5, t + h, None, None, None, None, None),  # an hour behind
+        (5, 6, t - 200 * h, "A", 3, 1, 1, "S"),  # over a week behind
+    ]
+    late = {r["sales_id"]: (r["hours_late"], r["lateness"]) for r in arrivals.late_sales(_arrived(spark, rows)).collect()}
+    assert late == {5: (1.0, "1-24 hours"), 6: (202.0, "over 7 days")}
+
+
+def test_estimates_on_built_rows(spark):
+    import datetime as dt
+
+    from stockroom import schemas
+
+    d = dt.datetime(2026, 1, 5)
+    # made-up sales: a hot code, a space-padded code, NULL codes and quantities, a NULL shop
+    sales = [(i, d, "HOT", 5, i % 7, 1, "S1") for i in range(60)]
+    sales += [(100, d, " HOT", 1, 1, 1, "S1"), (101, d, None, 9, 1, 1, None), (102, d, "LOW", None, 2, 1, None)]
+    sales += [(200 + i, d, f"C{i}", 1, 3, 1, None) for i in range(40)]
+    s = spark.createDataFrame(sales, schemas.SALES)
+    top = {r["product_code"]: r["est_units"] for r in estimates.approx_top_products(s).collect()}
+    total = 300 + 1 + 40
+    assert top["HOT"] == 300.0 and all(units >= 0.005 * total for units in top.values())
+    assert " HOT" not in top
+    distinct = estimates.approx_distinct_customers_by_month(s).collect()
+    assert [(r["year"], r["month_of_sale"], r["est_customers"]) for r in distinct] == [(2026, 1, 7.0)]  # customers 0 to 6
+    from decimal import Decimal as D
+
+    products = spark.createDataFrame(
+        [("HOT", "n", "d", "c", D("2.00"), "k", 1), ("C1", "n", "d", "c", D("3.00"), "k", 1), ("LOW", "n", "d", "c", D("1.00"), "k", 1)],
+        schemas.PRODUCTS,
+    )
+    q = {r["shop_id"]: r for r in estimates.approx_line_value_quantiles_by_shop(s, products).collect()}
+    assert (q["S1"]["lines"], q["S1"]["p50"], q["S1"]["p99"]) == (60, 10.0, 10.0)
+    assert (q[None]["lines"], q[None]["p50"]) == (1, 3.0)
