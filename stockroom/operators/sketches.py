@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,15 @@ def approx_quantiles(col: Column | str, quantiles: Sequence[float], accuracy: in
 
 
 def heavy_hitters(df: DataFrame, item: str, weight: str, share: float, out: str = "weight") -> DataFrame:
-    """Items whose summed ``weight`` is at least ``share`` of the total weight.
+    """Items whose summed ``weight`` (whole numbers) is at least ``share`` of the
+    total weight.
 
-    The total is one number, computed first and applied as a literal threshold."""
+    The total is one number, computed first; the threshold is then applied in
+    exact integer arithmetic (weight * denominator >= total * numerator of the
+    share), so an item exactly at the share is always kept."""
     total = df.agg(F.sum(weight)).first()[0]
     per_item = df.groupBy(item).agg(F.sum(weight).alias(out))
     if total is None:
         return per_item.where(F.lit(False))
-    return per_item.where(F.col(out) >= F.lit(total) * F.lit(share))
+    frac = Fraction(str(share))
+    return per_item.where(F.col(out) * F.lit(frac.denominator) >= F.lit(int(total) * frac.numerator))

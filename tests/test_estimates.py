@@ -157,3 +157,13 @@ def test_estimates_on_built_rows(spark):
     q = {r["shop_id"]: r for r in estimates.approx_line_value_quantiles_by_shop(s, products).collect()}
     assert (q["S1"]["lines"], q["S1"]["p50"], q["S1"]["p99"]) == (60, 10.0, 10.0)
     assert (q[None]["lines"], q[None]["p50"]) == (1, 3.0)
+
+
+def test_heavy_hitter_threshold_is_exact(spark):
+    from stockroom.operators.sketches import heavy_hitters
+
+    # 300 units in total: a code with exactly 3 units is at 1% and must be kept
+    rows = [("EDGE", 3), ("BELOW", 2)] + [(f"X{i}", 5) for i in range(59)]
+    df = spark.createDataFrame(rows, "code string, q long")
+    got = {r["code"] for r in heavy_hitters(df, "code", "q", 0.01).collect()}
+    assert "EDGE" in got and "BELOW" not in got
