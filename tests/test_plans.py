@@ -38,7 +38,7 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("module,job", _jobs(), ids=[j for _, j in _jobs()])
 def test_report_plan_stays_in_the_jvm(spark, data_root, module, job):
     if job == "approx_top_products_job":
-        pytest.skip("computes its threshold first; its plan is checked below")
+        pytest.skip("builds its per-task summaries with an Arrow-batched mapInPandas by design")
     df = getattr(importlib.import_module(module), job)(spark, tables_dir(data_root, "sf0.001"))
     text = plan_text(df)
     for bad in FORBIDDEN:
