@@ -4,6 +4,8 @@
   deviation of 1% keeps estimates well inside a few percent of the exact count.
 * quantiles: Greenwald-Khanna (``percentile_approx``); with ``accuracy`` A the
   returned value is a real input value whose rank is within n / A of the target.
+  Where values repeat a lot (line values of a shop), ``weighted_quantiles`` is
+  exact: counts per value, then a skew-safe running count.
 * heavy hitters: a weighted Misra-Gries summary per task (at most k counters,
   built over Arrow batches) names every item that can reach the share; only those
   few candidates are then counted exactly. The shuffle carries at most k rows per
@@ -78,3 +80,37 @@ def heavy_hitters(
         candidates = estimates.where(F.col("_estimate") >= F.lit(bound)).select(item)
         per_item = df.join(candidates, item, "left_semi").groupBy(item).agg(F.sum(weight).alias(out))
     return per_item.where(F.col(out) * F.lit(frac.denominator) >= F.lit(int(total) * frac.numerator))
+
+
+def weighted_quantiles(
+    df: DataFrame,
+    group_by: Sequence[str],
+    value: str,
+    weight: str,
+    quantiles: Sequence[float],
+    names: Sequence[str],
+) -> DataFrame:
+    """Exact quantiles of ``value`` per ``group_by`` group, each row counting
+    ``weight`` times: for each q the smallest value whose running count, in
+    ascending value order, reaches ceil(q * n) (an actual value of the group at
+    the exact rank). Also returns ``n``.
+
+    Rows are first summed per (group, value); the running counts use the skew-safe
+    prefix operator, so one very large group is still spread over many tasks."""
+    from stockroom.operators.prefix import running_total
+
+    keys = list(group_by)
+    counts = df.groupBy(*keys, value).agg(F.sum(weight).alias("_w"))
+    cum = running_total(counts, "_w", [F.col(value).asc()], partition_by=keys, out="_cum")
+    totals = counts.groupBy(*keys).agg(F.sum("_w").alias("n"))
+    cond = None
+    for k in keys:
+        c = cum[k].eqNullSafe(totals[k])
+        cond = c if cond is None else cond & c
+    j = cum.join(totals, cond).select(*[cum[k] for k in keys], cum[value], cum["_cum"], totals["n"])
+    picks = []
+    for q, name in zip(quantiles, names):
+        frac = Fraction(str(q))
+        rank = F.expr(f"(n * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}")
+        picks.append(F.min(F.when(F.col("_cum") >= rank, F.col(value))).alias(name))
+    return j.groupBy(*keys).agg(F.max("n").alias("n"), *picks)

@@ -1,6 +1,7 @@
-"""Estimates with bounded error from mergeable sketches (see
-``stockroom.operators.sketches``): distinct buying customers per month, line-value
-percentiles per shop, and the products that each sell at least 1% of all units.
+"""Estimates with bounded error (see ``stockroom.operators.sketches``): distinct
+buying customers per month (HyperLogLog++), line-value percentiles per shop (exact,
+from counts per value), and the products that each sell at least 1% of all units
+(Misra-Gries candidates, counted exactly).
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from stockroom.operators.sketches import approx_distinct, heavy_hitters, weighted_quantiles
 from stockroom.plans.monthly import MONTH_KEYS, with_month
 from stockroom.sources import RetailTables
 
@@ -20,19 +21,27 @@ def approx_distinct_customers_by_month(sales: DataFrame, rsd: float = 0.01) -> D
     return s.groupBy(*MONTH_KEYS).agg(approx_distinct("customer_id", rsd).alias("est_customers"))
 
 
-def approx_line_value_quantiles_by_shop(sales: DataFrame, products: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per recorded shop: the exact number of valued lines with a quantity, and
-    approximate 50th, 90th and 99th percentile line values (each an actual line
-    value whose rank is within lines / accuracy of the exact rank)."""
-    lines = sales.where(F.col("quantity").isNotNull() & F.col("product_code").isNotNull()).join(
-        products.select("product_code", "product_price"), "product_code"
+def approx_line_value_quantiles_by_shop(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per recorded shop: the number of valued lines with a quantity, and the 50th,
+    90th and 99th percentile line values (each an actual line value at the exact
+    rank ceil(q * lines), which is within any stated error).
+
+    Lines are counted per (shop, code, quantity) map-side before they meet the
+    catalogue, so the fact is never joined row by row; each catalogue row of a code
+    gives a line value of its own, as in the valued-line reports."""
+    counted = (
+        sales.where(F.col("quantity").isNotNull() & F.col("product_code").isNotNull())
+        .groupBy("shop_id", "product_code", "quantity")
+        .agg(F.count(F.lit(1)).alias("_lines"))
     )
-    value = (F.col("quantity") * F.col("product_price")).cast("double")
-    agg = lines.groupBy("shop_id").agg(
-        F.count(F.lit(1)).alias("lines"), approx_quantiles(value, QUANTILES, accuracy).alias("_q")
+    valued = counted.join(products.select("product_code", "product_price"), "product_code").select(
+        "shop_id", (F.col("quantity") * F.col("product_price")).alias("value"), "_lines"
     )
-    return agg.select(
-        "shop_id", "lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
+    q = weighted_quantiles(valued, ["shop_id"], "value", "_lines", QUANTILES, ["p50", "p90", "p99"])
+    return q.select(
+        "shop_id",
+        F.col("n").cast("bigint").alias("lines"),
+        *[F.col(c).cast("double").alias(c) for c in ("p50", "p90", "p99")],
     )
 
 

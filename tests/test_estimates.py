@@ -63,6 +63,7 @@ def test_line_value_quantiles_are_real_values_near_the_rank(spark, data_root):
             hi = np.searchsorted(values, v, "right")
             assert hi >= lo, "not an actual line value"
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+            assert v == values[target - 1]  # the value at the exact rank
 
 
 def test_top_products_meet_the_share_bounds(spark, data_root):
