@@ -84,3 +84,28 @@ def test_upsert_equals_duckdb_merge(spark, target, source):
     )
     expected = sorted(con.execute("SELECT * FROM t").fetchall())
     assert got == expected
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.sampled_from(["a", "b", " a"]))),
+        max_size=40,
+    ),
+    copies=st.integers(0, 30),
+    split=st.integers(1, 9),
+    ranges=st.integers(1, 7),
+    start=st.integers(0, 1000),
+)
+def test_dense_keys_equal_a_global_row_number(spark, rows, copies, split, ranges, start):
+    from stockroom.operators.prefix import dense_keys
+
+    rows = rows + [(2, "b")] * copies  # a heavily repeated row
+    df = spark.createDataFrame(rows, "d int, c string").repartition(split)
+    got = sorted(tuple(r) for r in dense_keys(df, ["d", "c"], key="k", start=start, partitions=ranges).collect())
+
+    def order(r):
+        return tuple((v is not None, v if v is not None else "") for v in r)
+
+    expected = sorted((start + i + 1, *r) for i, r in enumerate(sorted(rows, key=order)))
+    assert got == expected
