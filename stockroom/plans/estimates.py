@@ -71,3 +71,17 @@ WITH u AS (SELECT product_code, sum(quantity) AS units FROM dim_sales
 SELECT product_code, CAST(units AS DOUBLE) AS est_units FROM u
 WHERE units >= 0.01 * (SELECT sum(units) FROM u)
 """
+
+# The quantiles are exact, so SQL can state them: the value at row ceil(q * n).
+APPROX_LINE_VALUE_QUANTILES_BY_SHOP_SQL = """
+WITH v AS (SELECT s.shop_id, s.quantity * p.product_price AS value
+           FROM dim_sales s JOIN products p ON s.product_code = p.product_code
+           WHERE s.quantity IS NOT NULL),
+r AS (SELECT shop_id, value, row_number() OVER (PARTITION BY shop_id ORDER BY value) AS rn,
+             count(*) OVER (PARTITION BY shop_id) AS n FROM v)
+SELECT shop_id, n AS lines,
+       CAST(max(CASE WHEN rn = CAST(ceil(0.5 * n) AS BIGINT) THEN value END) AS DOUBLE) AS p50,
+       CAST(max(CASE WHEN rn = CAST(ceil(0.9 * n) AS BIGINT) THEN value END) AS DOUBLE) AS p90,
+       CAST(max(CASE WHEN rn = CAST(ceil(0.99 * n) AS BIGINT) THEN value END) AS DOUBLE) AS p99
+FROM r GROUP BY shop_id, n
+"""
