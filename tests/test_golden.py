@@ -239,3 +239,17 @@ def test_signup_batches_continue_from_the_new_maximum(spark):
     first = sorted(r["customer_id"] for r in register_signups(wh, signup).collect())
     second = sorted(r["customer_id"] for r in register_signups(wh, signup).collect())
     assert first == [4, 5] and second == [6, 7]
+
+
+def test_warehouse_scratch_tables_are_never_overwritten_silently(spark):
+    wh = new_warehouse(spark, "scratch_test")
+    wh.create_table("t", schemas.SHOPS)
+    rows = [("S1", "n", "a", "b", "c", "d", "e", "f")]
+    wh.append("t", spark.createDataFrame(rows, schemas.SHOPS))
+    wh.write_scratch("t", wh.table("t").limit(0))
+    with pytest.raises(RuntimeError):
+        wh.write_scratch("t", wh.table("t"))
+    wh.discard_replace("t")
+    assert wh.table("t").count() == 1 and not wh.has_pending_replace("t")
+    wh.replace("t", wh.table("t").unionByName(wh.table("t")))
+    assert wh.table("t").count() == 2
