@@ -12,7 +12,7 @@ def test_pipeline(spark, tmp_path):
     leak = "which of these eleven words of the benchmark item comes last here"
     a = " ".join(f"alpha{i} beta" for i in range(300))
     texts = {
-        1: a, 2: a.replace(" ", "\n"), 3: a + " gamma", 4: "one clean document of its own", 5: None, 6: "12 34 !!", 7: f"before {leak} after", 8: "une autre phrase",
+        1: a, 2: a.replace(" ", "\n"), 3: a.upper(), 4: "one clean document of its own", 5: None, 6: "12 34 !!", 7: f"before {leak} after", 8: "une autre phrase",
     }
     rows = [(i, t, "en", "s", 1) for i, t in texts.items()] + [(4, texts[4], "en", "s", 1)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
