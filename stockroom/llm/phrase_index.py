@@ -27,7 +27,7 @@ WINDOW_WORDS = 10
 SLOP = 2
 
 # A shard is closed once it holds this many words.
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 # Items searched in one pass over the index; items are passages, not documents.
 BLOCK_ITEMS = 20_000
 
