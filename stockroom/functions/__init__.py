@@ -3,12 +3,9 @@
 from stockroom.functions.calendar import (
     completed_years,
     month_name,
-    sale_day,
-    sale_month,
-    sale_year,
     strict_date,
 )
-from stockroom.functions.money import line_value, money, whole_pounds
+from stockroom.functions.money import money, whole_pounds
 from stockroom.functions.text import (
     age_band,
     digits_to_long,
@@ -21,12 +18,8 @@ __all__ = [
     "completed_years",
     "digits_to_long",
     "fold_gender",
-    "line_value",
     "money",
     "month_name",
-    "sale_day",
-    "sale_month",
-    "sale_year",
     "stored_length",
     "strict_date",
     "whole_pounds",

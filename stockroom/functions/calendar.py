@@ -47,18 +47,6 @@ def completed_years(start: Column | str, as_of: Column | str | dt.date | None =
     return (n - F.when(anniversary > e, 1).otherwise(0)).cast("int")
 
 
-def sale_year(ts: Column | str = "sales_date") -> Column:
-    return F.year(_col(ts))
-
-
-def sale_month(ts: Column | str = "sales_date") -> Column:
-    return F.month(_col(ts))
-
-
-def sale_day(ts: Column | str = "sales_date") -> Column:
-    return F.to_date(_col(ts))
-
-
 def month_name(year: Column | str = "year", month: Column | str = "month_of_sale") -> Column:
     """Three-letter English month name (Jan to Dec) of a year and month number."""
     return F.monthname(F.make_date(_col(year), _col(month), F.lit(1)))

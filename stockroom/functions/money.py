@@ -15,11 +15,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def line_value(quantity: Column | str = "quantity", price: Column | str = "product_price") -> Column:
-    """Exact value of a line: quantity times unit price, as a decimal."""
-    return _col(quantity) * _col(price)
-
-
 def money(amount: Column | str, places: int = 2) -> Column:
     """Round an exact decimal amount half away from zero and return it as DOUBLE."""
     return F.round(_col(amount), places).cast("double")

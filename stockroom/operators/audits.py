@@ -71,13 +71,10 @@ def orphans(
     """Child rows whose non-NULL ``child_col`` equals no parent key exactly:
     relation ('table.column'), child_key (the child's key as text), value.
 
-    The dangling values are found among the child's distinct values first; only
-    that set, usually small, then meets the child rows (a semi join that adaptive
-    execution can broadcast), so a large child is not shuffled against its parent."""
-    used = child.where(F.col(child_col).isNotNull()).select(F.col(child_col).alias("_value")).distinct()
-    keys = parent.select(F.col(parent_col).alias("_value")).distinct()
-    dangling = used.join(keys, "_value", "left_anti")
-    rows = child.join(dangling, child[child_col] == dangling["_value"], "left_semi")
+    A plain anti join of the two tables: adaptive execution broadcasts a small parent
+    and otherwise splits the partition of a value that very many child rows hold."""
+    keys = parent.select(F.col(parent_col).alias("_value"))
+    rows = child.where(F.col(child_col).isNotNull()).join(keys, F.col(child_col) == F.col("_value"), "left_anti")
     return rows.select(
         F.lit(f"{child_table}.{child_col}").alias("relation"),
         F.col(child_key).cast("string").alias("child_key"),

@@ -12,6 +12,10 @@ is exactly what joining every matching row would give:
     sum over matches of quantity * price  ==  units * (sum of the code's prices)
 
 All arithmetic stays decimal, so the totals are exact.
+
+This pays where the roll-up is much smaller than the fact. Reports per customer, or
+over many keys at once, join row by row instead and aggregate afterwards
+(``line_measures``); adaptive execution then splits hot keys.
 """
 
 from __future__ import annotations
@@ -24,6 +28,15 @@ from pyspark.sql import functions as F
 MEASURES = ("units", "lines", "value")
 
 
+def line_measures() -> list[Column]:
+    """The measures of sales lines that are joined to their catalogue rows."""
+    return [
+        F.sum("quantity").alias("units"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity") * F.col("product_price")).alias("value"),
+    ]
+
+
 def sales_rollup(
     sales: DataFrame, keys: Sequence[str], require: Sequence[str] = ()
 ) -> DataFrame:

@@ -2,23 +2,15 @@
 
 * distinct counts: HyperLogLog++ (``approx_count_distinct``); a relative standard
   deviation of 1% keeps estimates well inside a few percent of the exact count.
-* quantiles: Greenwald-Khanna (``percentile_approx``); with ``accuracy`` A the
-  returned value is a real input value whose rank is within n / A of the target.
-  Where values repeat a lot (line values of a shop), ``weighted_quantiles`` is
-  exact: counts per value, then a skew-safe running count.
-* heavy hitters: a weighted Misra-Gries summary per task (at most k counters,
-  built over Arrow batches) names every item that can reach the share; only those
-  few candidates are then counted exactly. The shuffle carries at most k rows per
-  task instead of one row per item and task.
+* quantiles: exact, from counts per value and a skew-safe running count.
+* heavy hitters: exact sums per item, formed before the shuffle.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,59 +19,14 @@ def approx_distinct(col: str, rsd: float = 0.01) -> Column:
     return F.approx_count_distinct(col, rsd).cast("double")
 
 
-def approx_quantiles(col: Column | str, quantiles: Sequence[float], accuracy: int = 10_000) -> Column:
-    """Array of approximate quantiles of ``col`` (each an actual value of it)."""
-    return F.percentile_approx(col, list(quantiles), accuracy)
-
-
-def _misra_gries(item: str, weight: str, counters: int):
-    """Per-partition weighted Misra-Gries summary: at most ``counters`` items, each
-    estimate at most its true weight and short of it by at most W_p / (counters+1),
-    where W_p is the partition's total weight."""
-
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            batch = pdf.groupby(item, sort=False)[weight].sum().astype("int64")
-            counts = counts.add(batch, fill_value=0).astype("int64")
-            if len(counts) > counters:
-                cut = counts.nlargest(counters + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({item: counts.index.astype(object), "estimate": counts.to_numpy(dtype="int64")})
-
-    return summarize
-
-
-def heavy_hitters(
-    df: DataFrame, item: str, weight: str, share: float, out: str = "weight", counters: int | None = None
-) -> DataFrame:
-    """Items whose summed ``weight`` (whole numbers, NULL-free rows) is at least
-    ``share`` of the total weight, with their exact totals.
-
-    Summing the per-task summaries under-counts any item by at most
-    W / (counters + 1), so every item reaching the share has an estimate of at
-    least share * W - W / (counters + 1); the items above that bound (a few) are
-    then counted exactly, and the threshold is applied in integer arithmetic.
-    Negative weights void the summary's guarantee, so then every item is summed."""
+def heavy_hitters(df: DataFrame, item: str, weight: str, share: float, out: str = "weight") -> DataFrame:
+    """Items whose summed ``weight`` (whole numbers) is at least ``share`` of the total
+    weight, with their exact totals. Sums are formed before the shuffle, so a frequent
+    item costs no more than any other, and compared in whole numbers."""
     frac = Fraction(str(share))
-    k = counters or max(1000, int(10 / share))
-    stats = df.agg(F.sum(weight).alias("total"), F.min(weight).alias("least")).first()
-    total, least = stats["total"], stats["least"]
-    if total is None:
-        return df.groupBy(item).agg(F.sum(weight).alias(out)).where(F.lit(False))
-    bound = math.ceil(Fraction(int(total)) * frac - Fraction(int(total), k + 1))
-    if least < 0 or bound <= 0:
-        # No usable guarantee (too few counters for the share): count every item.
-        per_item = df.groupBy(item).agg(F.sum(weight).alias(out))
-    else:
-        schema = f"`{item}` {df.schema[item].dataType.simpleString()}, estimate bigint"
-        summaries = df.select(item, weight).mapInPandas(_misra_gries(item, weight, k), schema)
-        estimates = summaries.groupBy(item).agg(F.sum("estimate").alias("_estimate"))
-        candidates = estimates.where(F.col("_estimate") >= F.lit(bound)).select(item)
-        per_item = df.join(candidates, item, "left_semi").groupBy(item).agg(F.sum(weight).alias(out))
-    return per_item.where(F.col(out) * F.lit(frac.denominator) >= F.lit(int(total) * frac.numerator))
+    per_item = df.groupBy(item).agg(F.sum(weight).alias(out))
+    total = df.agg(F.sum(weight)).scalar()
+    return per_item.where(F.col(out) * F.lit(frac.denominator) >= total * F.lit(frac.numerator))
 
 
 def weighted_quantiles(

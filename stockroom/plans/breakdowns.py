@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions import age_band, completed_years, fold_gender, money, strict_date
 from stockroom.operators.ranking import rank_within, top_k_per_group
-from stockroom.operators.rollup import reaggregate, sales_rollup, with_matches, with_value
+from stockroom.operators.rollup import line_measures, reaggregate, sales_rollup, with_matches, with_value
 from stockroom.plans.monthly import MONTH_KEYS, customer_lines, with_month
 from stockroom.sources import RetailTables
 
@@ -120,20 +120,10 @@ def staff_rank_in_shop(sales: DataFrame, products: DataFrame, staff: DataFrame)
 
 
 def customer_lifetime_value(sales: DataFrame, products: DataFrame) -> DataFrame:
-    s = sales.where(F.col("customer_id").isNotNull())
-    rolled = s.where(F.col("product_code").isNotNull()).groupBy("product_code", "customer_id").agg(
-        F.sum("quantity").alias("units"),
-        F.count(F.lit(1)).alias("lines"),
-        F.min("sales_date").alias("first_sale"),
-        F.max("sales_date").alias("last_sale"),
-    )
-    v = with_value(rolled, products)
-    per_customer = v.groupBy("customer_id").agg(
-        F.min("first_sale").alias("first_sale"),
-        F.max("last_sale").alias("last_sale"),
-        F.sum("lines").alias("lines"),
-        F.sum("units").alias("units"),
-        F.sum("value").alias("value"),
+    s = sales.where(F.col("customer_id").isNotNull() & F.col("product_code").isNotNull())
+    lines = s.join(products.select("product_code", "product_price"), "product_code")
+    per_customer = lines.groupBy("customer_id").agg(
+        F.min("sales_date").alias("first_sale"), F.max("sales_date").alias("last_sale"), *line_measures()
     )
     return per_customer.select(
         "customer_id",

@@ -1,7 +1,7 @@
 """Estimates with bounded error (see ``stockroom.operators.sketches``): distinct
 buying customers per month (HyperLogLog++), line-value percentiles per shop (exact,
 from counts per value), and the products that each sell at least 1% of all units
-(Misra-Gries candidates, counted exactly).
+(exact sums).
 """
 
 from __future__ import annotations

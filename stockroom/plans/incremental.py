@@ -5,11 +5,13 @@ partitioned by month, so a refresh rewrites only the months a new batch touches
 (dynamic partition overwrite) and every other month's files stay as they are.
 
 A refresh first writes the new rows of the touched months to a scratch table named
-after the refresh, then records the ids of the sales it counted (tagged with the
-refresh id; this is the commit point), then overwrites the touched partitions from
-the scratch table and drops it. On the next refresh a left-over scratch table is
-finished if its refresh was recorded and dropped if not, so a stop at any point
-neither loses nor double-counts a sale, and re-running a batch adds nothing.
+after the refresh, then records which sales it counted: the batch, by the id that the
+caller gives it, with its range of sales ids and its lines (the commit point). Then it
+overwrites the touched partitions from the scratch table and drops it. On the next
+refresh a left-over scratch table is finished if its refresh was recorded and dropped
+if not, so a stop at any point neither loses nor double-counts a sale. Running a batch
+again adds nothing, while a re-delivered copy in a later batch counts, as it does in
+the report over all sales.
 """
 
 from __future__ import annotations
@@ -37,7 +39,13 @@ STORE_SCHEMA = T.StructType(
     ]
 )
 COUNTED_SCHEMA = T.StructType(
-    [T.StructField("sales_id", T.LongType()), T.StructField("refresh_id", T.StringType())]
+    [
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("refresh_id", T.StringType()),
+        T.StructField("first_sales_id", T.LongType()),
+        T.StructField("last_sales_id", T.LongType()),
+        T.StructField("lines", T.LongType()),
+    ]
 )
 SCRATCH_PREFIX = STORE + "__refresh_"
 
@@ -48,7 +56,15 @@ def create_store(wh: Warehouse) -> None:
 
 
 def _finish(wh: Warehouse, scratch: str) -> None:
-    wh.table(scratch).write.option("partitionOverwriteMode", "dynamic").insertInto(wh.name(STORE), overwrite=True)
+    """Overwrite the months in ``scratch``, and only those. insertInto takes the mode
+    from the session alone, so it is set there for this write."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = wh.spark.conf.get(key)
+    wh.spark.conf.set(key, "dynamic")
+    try:
+        wh.table(scratch).write.insertInto(wh.name(STORE), overwrite=True)
+    finally:
+        wh.spark.conf.set(key, before)
     wh.drop(scratch)
 
 
@@ -65,14 +81,17 @@ def recover_refresh(wh: Warehouse) -> None:
             wh.drop(t.name)
 
 
-def refresh_monthly_sales(wh: Warehouse, batch: DataFrame, products: DataFrame, customers: DataFrame) -> None:
-    """Add a batch of sales to the stored monthly totals, rewriting only the
-    months that have new lines. Sales whose id was counted before are skipped."""
+def refresh_monthly_sales(
+    wh: Warehouse, batch: DataFrame, products: DataFrame, customers: DataFrame, batch_id: str
+) -> None:
+    """Add a batch of sales to the stored monthly totals, rewriting only the months
+    that have new lines. A ``batch_id`` counted before is skipped."""
     create_store(wh)
     recover_refresh(wh)
+    if not wh.table(COUNTED).where(F.col("batch_id") == batch_id).isEmpty():
+        return
     refresh_id = uuid.uuid4().hex[:16]
-    fresh = batch.join(wh.table(COUNTED).select("sales_id"), "sales_id", "left_anti")
-    added = monthly_totals(fresh, products, customers)
+    added = monthly_totals(batch, products, customers)
     stored = wh.table(STORE).select(*MONTH_KEYS, F.col("total_exact").alias("_old"))
     merged = added.join(
         stored,
@@ -90,7 +109,10 @@ def refresh_monthly_sales(wh: Warehouse, batch: DataFrame, products: DataFrame,
     )
     scratch = SCRATCH_PREFIX + refresh_id
     rows.write.format("parquet").saveAsTable(f"{wh.database}.{scratch}")
-    wh.append(COUNTED, fresh.select("sales_id").distinct().withColumn("refresh_id", F.lit(refresh_id)))
+    counted = batch.agg(
+        F.min("sales_id").alias("first_sales_id"), F.max("sales_id").alias("last_sales_id"), F.count(F.lit(1)).alias("lines")
+    )
+    wh.append(COUNTED, counted.withColumns({"batch_id": F.lit(batch_id), "refresh_id": F.lit(refresh_id)}))
     _finish(wh, scratch)
 
 

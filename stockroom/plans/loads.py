@@ -209,9 +209,7 @@ def customer_typed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_load_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = new_warehouse(spark, "customer_load")
-    load_customers(wh, RetailTables(spark, tables_dir).customers)
-    return wh.table("customer_rejects")
+    return customer_rejects(RetailTables(spark, tables_dir).customers)
 
 
 def customer_signup_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions import money, month_name
-from stockroom.operators.rollup import reaggregate, with_value
+from stockroom.operators.rollup import line_measures
 from stockroom.sources import RetailTables
 
 MONTH_KEYS = ["year", "month_of_sale"]
@@ -34,22 +34,18 @@ def customer_lines(
     ``keys`` (sale columns) plus ``customer_attrs`` (customer columns), with
     exact ``value``, ``units`` and ``lines``.
 
-    Each sale meets one row per customer (and attribute combination) carrying the
-    number of matching customer rows; adaptive execution broadcasts that table
-    when it is small and otherwise splits the guest account's skewed partition.
-    The lines are then aggregated per product code, map-side first, so the
-    catalogue join sees one row per code and key however hot a code is."""
+    Sales are joined to the plain customer and catalogue rows, every match counting,
+    and aggregated after that, map-side first. Both sides of each join come straight
+    from a scan or shuffle, which lets adaptive execution broadcast a small table and
+    split the partition of the guest account or of a hot product code."""
     attrs = list(customer_attrs)
     s = sales.where(F.col("product_code").isNotNull() & F.col("customer_id").isNotNull()).select(
         "product_code", "customer_id", "quantity", *keys
     )
-    matches = customers.groupBy("customer_id", *attrs).agg(F.count(F.lit(1)).alias("_m"))
-    per_code = (
-        s.join(matches, "customer_id")
-        .groupBy("product_code", *attrs, *keys)
-        .agg(F.sum(F.col("quantity") * F.col("_m")).alias("units"), F.sum("_m").alias("lines"))
+    lines = s.join(customers.select("customer_id", *attrs), "customer_id").join(
+        products.select("product_code", "product_price"), "product_code"
     )
-    return reaggregate(with_value(per_code, products), [*attrs, *keys])
+    return lines.groupBy(*attrs, *keys).agg(*line_measures())
 
 
 def monthly_totals(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions import money
-from stockroom.operators.rollup import sales_rollup, with_matches, with_value
+from stockroom.operators.rollup import line_measures
 from stockroom.sources import RetailTables
 
 VIEW_COLUMNS = [
@@ -94,17 +94,14 @@ def sales_revenue_total(
 ) -> DataFrame:
     """Lines, units and value of the sales view, as one reconciliation row.
 
-    Computed without building the view: the fact is rolled up to its four
-    dimension keys, and each dimension's match count multiplies the measures."""
-    rolled = sales_rollup(sales, ["customer_id", "staff_id", "shop_id"], require=["customer_id", "staff_id", "shop_id"])
-    m = with_matches(rolled, customers, "customer_id")
-    m = with_matches(m, staff, "staff_id")
-    m = with_matches(m, shops, "shop_id")
-    v = with_value(m, products)
-    return v.agg(
-        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("sale_lines"),
-        F.sum("units").cast("bigint").alias("units"),
-        money(F.sum("value")).alias("total_amount"),
+    Only the key columns are read; each join is one of plain tables, so that hot keys
+    can be split, and every matching row counts."""
+    v = sales.select("product_code", "customer_id", "staff_id", "shop_id", "quantity")
+    for key, dimension in (("shop_id", shops), ("staff_id", staff), ("customer_id", customers)):
+        v = v.join(dimension.select(key), key)
+    v = v.join(products.select("product_code", "product_price"), "product_code").agg(*line_measures())
+    return v.select(
+        F.col("lines").cast("bigint").alias("sale_lines"), F.col("units").cast("bigint"), money("value").alias("total_amount")
     )
 
 

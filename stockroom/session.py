@@ -76,6 +76,12 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/stockroom/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def fresh_name(prefix: str) -> str:
     """A new catalog-safe name, for a database that belongs to one run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

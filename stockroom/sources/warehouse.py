@@ -7,9 +7,9 @@ jobs build the rest from DataFrames:
 * ``create_table`` -- ``CREATE TABLE IF NOT EXISTS ... USING parquet``.
 * ``append``       -- insert rows, matched to the table's columns by name.
 * ``replace``      -- replace a table's contents with a DataFrame, even one that
-  reads the same table: the result goes to a scratch table first, then overwrites
-  the target, then the scratch table is dropped. A stop in between leaves the
-  scratch table, from which ``finish_replace`` completes the swap on restart.
+  reads the same table: the result is written once, to a folder of its own, and the
+  table is then pointed at that folder. The old rows stay untouched until then, so a
+  stop at any moment leaves either the old table or the new one, never a part.
 * ``truncate``, ``drop``, ``create_view``.
 
 Required (NOT NULL) columns are guarded inside the written column itself, so the
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom import schemas
+from stockroom.session import fresh_name, remove_folder
 
 SCRATCH_SUFFIX = "__next"
 
@@ -36,6 +37,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location
+        self._written: set[str] = set()  # folders of table versions made by this object
 
     # -- namespace and tables -------------------------------------------------
 
@@ -108,33 +110,42 @@ class Warehouse:
         self.write_scratch(table, df, required)
         self.finish_replace(table)
 
+    def _folder(self, table: str) -> str:
+        """Where the catalog says that ``table`` is stored."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        return rows.where("col_name = 'Location'").first()["data_type"]
+
     def write_scratch(self, table: str, df: DataFrame, required: Iterable[str] = ()) -> None:
-        """Write ``df``, conformed to ``table``, as the scratch table that
-        ``finish_replace`` later copies over ``table``. A scratch table left by an
-        unfinished replace is never overwritten silently: finish or discard it
-        first."""
+        """Write ``df``, conformed to ``table``, as the version that ``finish_replace``
+        later makes current. A version left by an unfinished replace is never
+        overwritten silently: finish or discard it first."""
         scratch = table + SCRATCH_SUFFIX
         if self.exists(scratch):
             raise RuntimeError(
                 f"an earlier replace of {self.database}.{table} did not finish; "
                 "call finish_replace or discard_replace first"
             )
+        folder = f"{self._folder(table).rsplit('/', 1)[0]}/{fresh_name(table)}"
         conformed = self._conform(table, df, required)
-        conformed.write.format("parquet").saveAsTable(f"{self.database}.{scratch}")
+        # A table with a path of its own keeps its files when it is dropped.
+        conformed.write.format("parquet").option("path", folder).saveAsTable(f"{self.database}.{scratch}")
+        self._written.add(self._folder(scratch))
 
     def discard_replace(self, table: str) -> None:
-        """Drop the scratch table of an unfinished replace of ``table``, leaving
-        ``table`` as it is."""
+        """Forget the version of an unfinished replace of ``table``, leaving ``table`` as
+        it is."""
         self.drop(table + SCRATCH_SUFFIX)
 
     def has_pending_replace(self, table: str) -> bool:
         return self.exists(table + SCRATCH_SUFFIX)
 
     def finish_replace(self, table: str) -> None:
-        """Copy a written scratch table over ``table`` and drop the scratch table.
-        Safe to repeat: the scratch table stays until the copy has committed."""
+        """Point ``table`` at its written new version. Safe to repeat. Older versions that
+        this object wrote are removed; others stay for whoever cleans the warehouse."""
         scratch = table + SCRATCH_SUFFIX
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name(table)} SELECT * FROM {self.name(scratch)}"
-        )
+        old, new = self._folder(table), self._folder(scratch)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{new}'")
         self.drop(scratch)
+        if old in self._written and old != new:
+            self._written.remove(old)
+            remove_folder(self.spark, old)

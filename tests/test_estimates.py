@@ -168,22 +168,3 @@ def test_heavy_hitter_threshold_is_exact(spark):
     df = spark.createDataFrame(rows, "code string, q long")
     got = {r["code"] for r in heavy_hitters(df, "code", "q", 0.01).collect()}
     assert "EDGE" in got and "BELOW" not in got
-
-
-def test_heavy_hitter_summaries_with_few_counters(spark):
-    import random
-
-    from stockroom.operators.sketches import heavy_hitters
-
-    rnd = random.Random(5)
-    rows = [(f"i{rnd.randint(0, 400)}", rnd.randint(1, 5)) for _ in range(3000)]
-    rows += [("hot", 4)] * 200 + [("warm", 1)] * 60 + [("neg0", 0)] * 5
-    rnd.shuffle(rows)
-    df = spark.createDataFrame(rows, "code string, q long").repartition(6)
-    total = sum(q for _, q in rows)
-    exact = {}
-    for c, q in rows:
-        exact[c] = exact.get(c, 0) + q
-    for share, counters in ((0.01, 12), (0.005, 12), (0.01, 150), (0.005, 400), (0.005, 2000)):
-        got = {r["code"]: r["w"] for r in heavy_hitters(df, "code", "q", share, out="w", counters=counters).collect()}
-        assert got == {c: w for c, w in exact.items() if w * 1000 >= total * share * 1000}

@@ -37,8 +37,6 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("module,job", _jobs(), ids=[j for _, j in _jobs()])
 def test_report_plan_stays_in_the_jvm(spark, data_root, module, job):
-    if job == "approx_top_products_job":
-        pytest.skip("builds its per-task summaries with an Arrow-batched mapInPandas by design")
     df = getattr(importlib.import_module(module), job)(spark, tables_dir(data_root, "sf0.001"))
     text = plan_text(df)
     for bad in FORBIDDEN:
@@ -67,3 +65,39 @@ def test_fact_is_aggregated_before_it_meets_the_catalogue(spark, data_root):
     df = breakdowns.revenue_by_shop_month_job(spark, tables_dir(data_root, "sf0.001"))
     text = formatted_plan(df)
     assert "partial_sum(quantity" in text
+
+
+def test_hot_keys_are_split(spark, data_root, tmp_path):
+    """With broadcasts off and low limits, the joins of the hot product code and the
+    guest account are executed as skewed joins."""
+    from stockroom.operators.audits import orphans
+    from stockroom.plans import breakdowns, monthly, sales_view
+    from stockroom.sources import RetailTables
+
+    t = RetailTables(spark, tables_dir(data_root, "sf0.01"))
+    t.sales.repartition(8).write.parquet(str(tmp_path / "sales"))  # several map tasks, so that partitions can be split
+    sales = spark.read.parquet(str(tmp_path / "sales"))
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    for k, v in low.items():
+        spark.conf.set(k, v)
+    try:
+        reports = {
+            "monthly_sales": monthly.monthly_sales(sales, t.products, t.customers),
+            "customer_lifetime_value": breakdowns.customer_lifetime_value(sales, t.products),
+            "sales_revenue_total": sales_view.sales_revenue_total(sales, t.products, t.customers, t.staff, t.shops),
+            "orphans": orphans(sales, "s", "product_code", "sales_id", t.products, "product_code"),
+        }
+        for name, df in reports.items():
+            df.collect()
+            assert "skew=true" in plan_text(df), name
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -14,13 +14,15 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+import pytest
+
 from stockroom import schemas
 from stockroom.plans import monthly
 from stockroom.plans import restock as cycle
 from stockroom.plans.loads import new_warehouse
 from stockroom.session import fresh_dir
 from stockroom.streaming import sales as live
-from stockroom.streaming.restock import restock_stream
+from stockroom.streaming.restock import complete_feed, restock_stream
 
 SALES_ARROW = pa.schema(
     [("sales_id", pa.int64()), ("sales_date", pa.timestamp("us")), ("product_code", pa.string()), ("quantity", pa.int32()),
@@ -106,6 +108,7 @@ def test_restock_stream_equals_the_cycle(spark):
                            os.path.join(feed, f"new_products-{d[0][0]:03d}.parquet"))
         restock_stream(spark, feed, wh, f"{wh.location}/cp").awaitTermination()
         restock_stream(spark, feed, wh, f"{wh.location}/cp").awaitTermination()
+    complete_feed(wh)
     from stockroom.operators.changes import restock
 
     staged = spark.createDataFrame([r for d in deliveries for r in d], schemas.NEW_PRODUCTS)
@@ -134,6 +137,31 @@ def test_restock_stream_with_deliveries_arriving_newest_first(spark):
         pq.write_table(pa.table({f.name: list(c) for f, c in zip(arrow, cols)}, schema=arrow),
                        os.path.join(feed, f"new_products-{n:03d}.parquet"))
         restock_stream(spark, feed, wh, f"{wh.location}/cp").awaitTermination()
+    complete_feed(wh)
     got = {r["product_code"]: tuple(r) for r in wh.table("products").collect()}
     assert got["T0"] == ("T0", "n4", "d", "c", Decimal("4.10"), "k", 11)
     assert got["NEW"] == ("NEW", "n4", "d1", "c1", Decimal("4.10"), "k1", 10)
+
+
+@pytest.mark.parametrize("cut", [1, 3, 5])
+def test_restock_stream_with_a_file_that_ends_inside_a_delivery(spark, cut):
+    rows = [(d, dt.datetime(2025, 3, d), c, f"n{d}", "d", "c", Decimal(f"{d}.10"), "k", 10 * d) for d in (1, 2, 3) for c in ("T0", "T1")]
+    wh = new_warehouse(spark, "restock_cut_test")
+    cycle.create_restock_tables(wh)
+    feed = tempfile.mkdtemp(prefix="deliveries-")
+    late = (1, dt.datetime(2025, 3, 1), "T9", "late", "d", "c", Decimal("9.10"), "k", 1)
+    for n, part in enumerate((rows[:cut], rows[cut:] + [late, rows[-1][:2] + ("T2",) + rows[-1][3:]])):
+        frame = spark.createDataFrame(part, schemas.NEW_PRODUCTS).toPandas()
+        frame["delivered_at"] = frame["delivered_at"].astype("datetime64[us]")
+        pq.write_table(pa.Table.from_pandas(frame, preserve_index=False), os.path.join(feed, f"new_products-{n}.parquet"))
+        restock_stream(spark, feed, wh, f"{wh.location}/cp").awaitTermination()
+    held = {r["delivery_id"] for r in wh.table("restock_held_lines").collect()}
+    assert held == {3}
+    complete_feed(wh)
+    complete_feed(wh)  # nothing is applied twice
+    stock = {r["product_code"]: r["product_quantity"] for r in wh.table("products").collect()}
+    if cut == 1:  # delivery 1 was still held back when its late line came
+        assert stock == {"T0": 60, "T1": 60, "T2": 30, "T9": 1}
+    else:
+        assert stock == {"T0": 60, "T1": 60, "T2": 30}
+        assert [r["product_code"] for r in wh.table("restock_late_lines").collect()] == ["T9"]
