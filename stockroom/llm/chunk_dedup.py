@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.tables import discard, read_table, stored
-from stockroom.session import fresh_dir
+from stockroom.llm.tables import read_table, stored
+from stockroom.session import fresh_dir, remove_folder
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -122,7 +122,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     found = spark.read.parquet(path)
     verify(distinct_chunks(found))
     rows = stored(found.drop("chunks"), "recipes")
-    discard(spark, path)
+    remove_folder(spark, path)
 
     order = F.struct((-F.col("chars")).alias("c"), F.col("doc_id").isNull().alias("n"), "doc_id", "row")
     groups = rows.groupBy("recipe").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.tables import discard, read_table, stored
-from stockroom.session import fresh_dir
+from stockroom.llm.tables import read_table, stored
+from stockroom.session import fresh_dir, remove_folder
 
 WINDOW_WORDS = 10
 SLOP = 2
@@ -197,7 +197,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, s
         found = spans if found is None else found.union(spans)
     rows = index.select("shard", F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("doc", "d"))
     rows = stored(rows.select("shard", "doc", F.col("d.doc_ids").alias("doc_id"), F.col("d.lengths").alias("n_words")), "phrase-documents")
-    discard(spark, path)
+    remove_folder(spark, path)
 
     none = F.sha2(F.lit(""), 256)
     if found is None:
