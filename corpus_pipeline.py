@@ -14,10 +14,11 @@ from stockroom.llm import chunk_dedup, language, packing, phrase_index, simhash
 from stockroom.llm.tables import read_table, stored
 
 
-def _keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``decided``, with all their columns."""
-    ids = stored(decided.select(F.col("doc_id").alias("_kept")).distinct(), "kept-documents")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept"]), "left_semi")
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not in ``dropped``, with all their columns. A
+    stage drops far fewer documents than it keeps, so these ids are what is joined."""
+    ids = stored(dropped.select(F.col("doc_id").alias("_dropped")).distinct(), "dropped-documents")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_dropped"]), "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,18 +30,23 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal texts, and of repeated rows, keep one."""
-    return _keep(docs, chunk_dedup.exact_duplicates(docs).where("kept")).dropDuplicates(["doc_id", "text"])
+    decided = stored(chunk_dedup.exact_duplicates(docs).select("doc_id", "kept"), "exact-duplicates")
+    ids = decided.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    repeated = stored(ids.where("kept AND rows > 1").select(F.col("doc_id").alias("_id")), "repeated-ids")
+    once = _without(docs, ids.where("NOT kept OR rows > 1"))
+    again = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["_id"]), "left_semi")
+    return once.union(again.dropDuplicates(["doc_id", "text"]))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of near-duplicate documents keep that with the least doc_id."""
-    return _keep(docs, simhash.near_duplicates(docs).where("doc_id <=> component_id"))
+    return _without(docs, simhash.near_duplicates(docs).where("doc_id > component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark."""
     found = phrase_index.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return _keep(docs, found.where("NOT contaminated"))
+    return _without(docs, found.where("contaminated"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ GREATEST = 16_384
 
 _ID_BYTES = 32
 _SLICE = 1 << 20  # bytes hashed at once
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _GEAR = np.frombuffer(hashlib.shake_128(b"chunks").digest(1024), "<u4")
 
 

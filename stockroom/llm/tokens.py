@@ -21,8 +21,8 @@ from collections.abc import Callable, Iterable
 import numpy as np
 from tokenizers import Tokenizer
 
-# Pieces remembered per worker and table; 150 to 250 bytes each.
-CACHED_PIECES = 1_000_000
+# Pieces remembered per worker and table; 150 to 250 bytes each (150 MB).
+CACHED_PIECES = 700_000
 
 # Characters that Python's split() takes for white space and tokenizers do not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
