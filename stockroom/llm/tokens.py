@@ -21,8 +21,8 @@ from collections.abc import Callable, Iterable
 import numpy as np
 from tokenizers import Tokenizer
 
-# Pieces remembered per worker and table; 150 to 250 bytes each (150 MB).
-CACHED_PIECES = 700_000
+# Pieces remembered per worker and table; 150 to 250 bytes each.
+CACHED_PIECES = 400_000
 
 # Characters that Python's split() takes for white space and tokenizers do not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
@@ -31,6 +31,10 @@ _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 _SPACE_IN_RUN = re.compile(r"\s (?=\s|\Z)")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
+# Letters and the punctuation after them, which every pre-tokenizer cuts apart.
+_WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_LOWER_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+
 
 class PieceTable(dict):
     """piece -> value, computed on first sight and forgotten when the table is full.
@@ -72,13 +76,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Token ids of texts, for a tokenizer that drops white space."""
+    """Token ids of texts, for a tokenizer that drops white space and case. Most pieces
+    are a word with a comma or the like, so words have a table of their own, in lower case.
+    They need no normalising or cutting and go straight to the library's model."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces = PieceTable(self._ids)
+        self.pieces = PieceTable(self._piece)
+        self.words = PieceTable(self._word)
+        self.marks = PieceTable(self._ids)
+        self.model = self.tokenizer.model
+        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = str.maketrans({c: cut(c)[0][0] for c in _LOWER_LETTERS})  # as the model knows them
+
+    def _piece(self, piece: str) -> bytes:
+        parts = _WORD_AND_MARKS.fullmatch(piece)
+        return self.words[parts[1].lower()] + self.marks[parts[2]] if parts else self._ids(piece)
+
+    def _word(self, word: str) -> bytes:
+        return id_bytes(token.id for token in self.model.tokenize(word.translate(self.spelling)))
 
     def _ids(self, piece: str) -> bytes:
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()

@@ -133,3 +133,10 @@ def test_elias_fano(values):
 def test_elias_fano_is_small():
     values = np.cumsum(np.random.default_rng(1).integers(1, 2000, 100_000))
     assert len(elias_fano.encode(values)) * 8 < 100_000 * (2.2 + np.log2(values[-1] / 100_000))
+
+
+def test_every_kind_of_word(spark, data_root, libraries):
+    """Words of real tables, alone and with marks, as the library encodes them."""
+    rows = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text").collect()
+    text = " ".join(r.text for r in rows if r.text) + " ßÀÖØÿÞ, Straße! × ÷ Ÿ œuvre. don't. l'été"
+    assert words(text) == libraries[packing.TOKENIZER].encode(text, add_special_tokens=False).ids
