@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Pieces remembered per worker and table; 150 to 250 bytes each.
@@ -99,7 +99,7 @@ class WordEncoder:
         return id_bytes(token.id for token in self.model.tokenize(word.translate(self.spelling)))
 
     def _ids(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        return id_bytes(self.tokenizer.encode(piece, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
@@ -118,4 +118,6 @@ def word_encoder(name: str, folder: str | None = None) -> WordEncoder:
 
 
 def id_bytes(ids: Iterable[int]) -> bytes:
-    return np.array(list(ids), "<u4").tobytes()
+    """``ids`` as little-endian unsigned 32-bit integers."""
+    numbers = list(ids)
+    return struct.pack(f"<{len(numbers)}I", *numbers)
