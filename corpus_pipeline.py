@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import chunk_dedup, language, packing, phrase_index, simhash
-from stockroom.llm.tables import read_table, stored
+from stockroom.llm.tables import bound_batches, read_table, stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -23,6 +23,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and those without letters."""
+    bound_batches(spark)
     model = language.learn(docs.where(~language.held_out()))
     found = language.identify(model)["language"]
     return docs.where(~found.eqNullSafe(language.UNDETERMINED))

@@ -44,11 +44,10 @@ def split_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORDS).split()
 
 
-def _shard(doc_ids: list, docs: list[list[bytes]]) -> pa.RecordBatch:
-    """The lists of all words of some documents, in order of first appearance."""
-    numbers: defaultdict = defaultdict(itertools.count().__next__)
+def _shard(doc_ids: list, numbers: dict[bytes, int], docs: list[np.ndarray]) -> pa.RecordBatch:
+    """The lists of all words of some documents, given each document's words by number."""
     lengths = np.array([len(d) for d in docs], np.int64)
-    codes = np.fromiter(map(numbers.__getitem__, itertools.chain.from_iterable(docs)), np.uint64, int(lengths.sum()))
+    codes = np.concatenate(docs).astype(np.uint64)
     places = np.arange(len(codes), dtype=np.uint64) + np.repeat(np.arange(len(docs), dtype=np.uint64) * _GAP, lengths)
     order = np.sort(codes << np.uint64(40) | places)
     return pa.RecordBatch.from_pydict(
@@ -67,18 +66,21 @@ def write_index(docs: DataFrame, path: str) -> None:
 
     def indexed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list = []
-        texts: list = []
-        held = 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                if not ids:
+                    numbers: defaultdict = defaultdict(itertools.count().__next__)  # in order of first appearance
+                    coded: list[np.ndarray] = []
+                    held = 0
+                words = split_words(text.as_py())
                 ids.append(doc)
-                texts.append(split_words(text.as_py()))
-                held += len(texts[-1])
+                coded.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+                held += len(words)
                 if held >= SHARD_WORDS:
-                    yield _shard(ids, texts)
-                    ids, texts, held = [], [], 0
+                    yield _shard(ids, numbers, coded)
+                    ids = []
         if ids:
-            yield _shard(ids, texts)
+            yield _shard(ids, numbers, coded)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     rows.mapInArrow(indexed, _SHARD).withColumn("shard", F.monotonically_increasing_id()).write.parquet(path)

@@ -7,7 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from stockroom.session import fresh_dir
 
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Unless the session sets it, let Spark hand rows to Python in batches of up to
+    BATCH_BYTES. Texts and packed tiles are large, and both sides hold whole batches."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -17,6 +29,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later steps then read the rows instead of computing them again, also after the
     loss of an executor, and a join on them starts from a plain scan, so that
     adaptive execution can broadcast a small side and split a hot key."""
+    bound_batches(df.sparkSession)
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterable
 from tokenizers import Tokenizer
 
 # Pieces remembered per worker and table; 150 to 250 bytes each.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 
 # Characters that Python's split() takes for white space and tokenizers do not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
