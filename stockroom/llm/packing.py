@@ -21,7 +21,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 4096
 
-# Rows sent from Python at once.
+# Token ids, or else rows, sent from Python at once.
+BATCH_TOKENS = 500_000
 BATCH_ROWS = 2_000
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -30,6 +31,10 @@ _ARROW = pa.schema(
 )
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ARROW.types)], schema=_ARROW)
+
+
 def binary_lengths(n: int, longest: int) -> list[int]:
     """The lengths of the pieces of ``n`` tokens: powers of two, greatest first."""
     out = [longest] * (n // longest)
@@ -60,6 +65,7 @@ def pack(
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(tokenizer, folder), id_bytes([end_id])
         rows: list[tuple] = []
+        held = 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoder.encode(text.as_py()) + end
@@ -67,11 +73,12 @@ def pack(
                 for n in binary_lengths(total, longest):
                     rows.append((doc, start, n, total, ids[4 * start : 4 * (start + n)]))
                     start += n
-                    if len(rows) >= BATCH_ROWS:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ARROW.types)], schema=_ARROW)
-                        rows = []
+                    held += n
+                    if held >= BATCH_TOKENS or len(rows) >= BATCH_ROWS:
+                        yield _batch(rows)
+                        rows, held = [], 0
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ARROW.types)], schema=_ARROW)
+            yield _batch(rows)
 
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)
     return packed.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})

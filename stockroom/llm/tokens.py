@@ -21,18 +21,18 @@ from collections.abc import Callable, Iterable
 
 from tokenizers import Tokenizer
 
-# Pieces remembered per worker and table; 150 to 250 bytes each.
-CACHED_PIECES = 200_000
+# Pieces remembered per worker; 150 to 250 bytes each.
+CACHED_PIECES = 400_000
 
-# Characters that Python's split() takes for white space and tokenizers do not.
-_NOT_SPACE = "\x1c\x1d\x1e\x1f"
-_WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 # A space between white space (or at the end after it) joins into a longer run.
 _SPACE_IN_RUN = re.compile(r"\s (?=\s|\Z)")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
-# Letters and the punctuation after them, which every pre-tokenizer cuts apart.
-_WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# A word of Latin letters, when only punctuation follows it up to the next white space, or
+# else all characters up to there. Every pre-tokenizer cuts letters and punctuation apart.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+_WORD = re.compile(rf"[{_LATIN}]+")
+_WORDS_AND_MARKS = re.compile(rf"[{_LATIN}]++(?=[.,;:!?]*+(?![\S\x1c-\x1f]))|[\S\x1c-\x1f]+")
 _LOWER_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
@@ -55,10 +55,9 @@ class PieceTable(dict):
 
 
 def words(text: str) -> list[str]:
-    """The pieces of ``text`` for a tokenizer that drops white space."""
-    if any(c in text for c in _NOT_SPACE):
-        return [w for w in _WHITE_SPACE.split(text) if w]
-    return text.split()
+    """The pieces of ``text`` for a tokenizer that drops white space. Python takes
+    \\x1c to \\x1f for white space, tokenizers do not."""
+    return _WORDS_AND_MARKS.findall(text)
 
 
 def spaced_pieces(text: str) -> list[str]:
@@ -76,29 +75,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Token ids of texts, for a tokenizer that drops white space and case. Most pieces
-    are a word with a comma or the like, so words have a table of their own, in lower case.
-    They need no normalising or cutting and go straight to the library's model."""
+    """Token ids of texts, for a tokenizer that drops white space and case. Plain words
+    need no normalising or cutting and go straight to the library's model."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.pieces = PieceTable(self._piece)
-        self.words = PieceTable(self._word)
-        self.marks = PieceTable(self._ids)
         self.model = self.tokenizer.model
         cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.spelling = str.maketrans({c: cut(c)[0][0] for c in _LOWER_LETTERS})  # as the model knows them
 
     def _piece(self, piece: str) -> bytes:
-        parts = _WORD_AND_MARKS.fullmatch(piece)
-        return self.words[parts[1].lower()] + self.marks[parts[2]] if parts else self._ids(piece)
-
-    def _word(self, word: str) -> bytes:
-        return id_bytes(token.id for token in self.model.tokenize(word.translate(self.spelling)))
-
-    def _ids(self, piece: str) -> bytes:
+        if _WORD.fullmatch(piece):
+            return id_bytes(token.id for token in self.model.tokenize(piece.lower().translate(self.spelling)))
         return id_bytes(self.tokenizer.encode(piece, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> bytes:
