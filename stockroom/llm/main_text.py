@@ -60,6 +60,20 @@ LABELLED_BLOCKS = [
     (6, 0, 9, 9, 0), (6, 0, 7, 7, 0), (6, 0, 3, 0, 0),
     (7, 2, 2, 2, 0), (7, 2, 50, 0, 0), (7, 2, 1, 1, 0), (7, 1, 40, 0, 1), (7, 2, 3, 3, 0), (7, 1, 35, 8, 1), (7, 2, 1, 1, 0),
     (7, 2, 30, 0, 0), (7, 1, 20, 20, 1), (7, 2, 2, 1, 0), (7, 1, 90, 0, 1), (7, 2, 4, 4, 0), (7, 2, 75, 3, 0),
+    # Pages that end with their article, and pages of one block.
+    (8, 2, 2, 2, 0), (8, 1, 7, 0, 1), (8, 1, 64, 0, 1), (8, 1, 3, 0, 1), (9, 1, 1, 0, 1), (9, 1, 1, 0, 1), (10, 1, 48, 1, 1), (11, 1, 2, 0, 1),
+    (12, 0, 1, 1, 0), (12, 0, 2, 2, 0), (12, 0, 8, 0, 1), (12, 0, 75, 1, 1), (12, 0, 38, 0, 1), (13, 0, 6, 0, 1), (13, 0, 52, 0, 1), (13, 0, 11, 0, 1),
+    (14, 0, 57, 0, 1), (15, 0, 5, 0, 1), (16, 2, 40, 0, 0), (17, 0, 3, 3, 0),
+    (18, 0, 1, 1, 0), (18, 0, 2, 0, 1), (18, 0, 66, 0, 1), (18, 0, 3, 0, 1), (18, 0, 58, 2, 1), (18, 0, 1, 0, 1), (18, 0, 31, 0, 1), (18, 0, 2, 0, 1),
+    (19, 0, 2, 0, 1), (20, 0, 3, 0, 1), (20, 0, 44, 0, 1), (20, 0, 4, 0, 1),
+    (21, 1, 50, 9, 1), (21, 1, 12, 0, 1), (22, 1, 72, 4, 1), (22, 1, 3, 3, 1), (22, 1, 6, 0, 1), (23, 1, 4, 4, 1), (23, 1, 2, 0, 1),
+    (24, 0, 90, 0, 1), (24, 0, 2, 2, 0), (24, 0, 12, 12, 0), (24, 0, 3, 3, 0), (25, 0, 110, 2, 1), (25, 0, 11, 11, 0), (25, 0, 2, 2, 0), (25, 0, 5, 0, 0),
+    (26, 0, 83, 7, 1), (26, 0, 29, 0, 1), (27, 0, 47, 5, 1), (27, 0, 3, 0, 1), (28, 0, 61, 0, 1), (28, 0, 14, 14, 0), (28, 0, 4, 4, 0), (28, 0, 6, 0, 0),
+    (29, 0, 120, 0, 1), (29, 0, 40, 38, 0), (29, 0, 25, 25, 0), (29, 0, 18, 17, 0), (29, 0, 2, 2, 0), (30, 0, 150, 3, 1), (30, 0, 2, 2, 0), (30, 0, 60, 52, 0),
+    (31, 1, 95, 0, 1), (31, 1, 2, 2, 1), (31, 1, 58, 1, 1), (31, 1, 3, 3, 1), (31, 1, 1, 1, 1), (31, 1, 24, 20, 1), (32, 1, 4, 4, 1), (32, 1, 9, 9, 1),
+    (33, 0, 1, 1, 0), (33, 0, 2, 2, 0), (33, 0, 64, 0, 1), (34, 0, 3, 3, 0), (34, 0, 28, 0, 1), (35, 0, 2, 2, 0), (35, 0, 17, 1, 1),
+    (36, 0, 1, 1, 0), (36, 0, 3, 0, 1), (36, 0, 85, 0, 1), (37, 0, 2, 2, 0), (37, 0, 5, 0, 1), (37, 0, 49, 0, 1), (38, 0, 4, 4, 0), (38, 0, 6, 0, 1),
+    (38, 0, 70, 2, 1), (39, 0, 1, 1, 0), (39, 0, 4, 0, 1), (39, 0, 33, 0, 1), (40, 0, 120, 0, 1), (40, 0, 3, 3, 0), (40, 0, 2, 0, 0),
 ]
 
 _NAME = re.compile(r"[a-z]+")
@@ -161,7 +175,7 @@ def block_features(rows: list[tuple[int, int, int]]) -> list[tuple]:
     return [(row[0], *sizes[i + 1], *sizes[i], *sizes[i + 2]) for i, row in enumerate(rows)]
 
 
-def grow(x: np.ndarray, y: np.ndarray, depth: int = 5) -> tuple | bool:
+def grow(x: np.ndarray, y: np.ndarray, depth: int = 6) -> tuple | bool:
     """A decision tree: (feature, threshold, tree up to it, tree beyond it), or a label.
     Each split leaves the two sides as pure as possible."""
     share = y.mean()

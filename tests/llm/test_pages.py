@@ -78,6 +78,20 @@ def test_main_text_without_named_parts():
     assert got == f"{TEXT.strip()}\n{TEXT.strip()}"
 
 
+def test_pages_that_end_with_their_article():
+    assert main_text.main_text("<article><p>one</p><p>last</p></article>") == "one\nlast"
+    assert main_text.main_text(f"<nav><a href=/>Home</a></nav><main><h1>Title</h1><p>{TEXT}</p></main>") == f"Title\n{TEXT.strip()}"
+    assert main_text.main_text(f"<body><h1>Title</h1><p>{TEXT}</p><h2>Notes</h2><p>{TEXT}</p><p>The end.</p>") == f"Title\n{TEXT.strip()}\nNotes\n{TEXT.strip()}\nThe end."
+    for last in ("The end.", TEXT.strip()):
+        for before in (f"<p>{TEXT}<a href=/>more on it</a></p>", "<p><a href=/>A link</a></p>"):
+            assert main_text.main_text(f"<article><p>One.</p>{before}<p>{last}</p></article>").endswith(f"\n{last}")
+    assert main_text.main_text(f"<body><div><a href=/>Home</a></div><div><a href=/a>News</a></div><p>{TEXT}</p>") == TEXT.strip()
+    for title in ("News", "A short title", "A title of just six words"):
+        assert main_text.main_text(f"<body><div><a href=/>Home</a></div><h1>{title}</h1><p>{TEXT}</p>") == f"{title}\n{TEXT.strip()}"
+    for text in ("Short.", TEXT.strip()):
+        assert main_text.main_text(f"<body><p>{text}</p></body>") == text
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "<", "<p", "plain", "<!-- never closed", "<script>never closed", "</div></p></b>", "<p>" * 5000, "<b>" * 2000 + "x", "&amp", "\x00<p>\x00"]
     pages = spark.createDataFrame([(i, None, h, "t") for i, h in enumerate(odd)] + [(None, "u", "x", "t")] * 2, "page_id long, url string, html string, text string")
