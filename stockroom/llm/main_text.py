@@ -29,6 +29,8 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+# Elements that can stand in a head; any other one ends it.
+HEAD = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 ARTICLE = {"article", "main"}
 AROUND = {"nav", "footer", "aside", "form", "menu", "dialog"}
@@ -112,7 +114,16 @@ class _Blocks(HTMLParser):
                 return IN_AROUND
         return IN_ARTICLE if tag in ARTICLE else self.where
 
+    def _end_head(self) -> None:
+        """The end tag of a head may be left out."""
+        for i, (tag, _) in enumerate(self.open):
+            if tag == "head":
+                self._pop(i)
+                break
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or tag not in HEAD and self.open and self.open[-1][0] == "head":
+            self._end_head()
         if tag in ("p", "li"):  # an open one ends here, unless a list or the like began inside it
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i][0] == tag:
@@ -153,6 +164,8 @@ class _Blocks(HTMLParser):
                 return  # a stray end tag doesn't close the block around it
 
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         if not self.unseen:
             self.parts.append(data)
             if self.links:

@@ -92,6 +92,14 @@ def test_pages_that_end_with_their_article():
         assert main_text.main_text(f"<body><p>{text}</p></body>") == text
 
 
+def test_head_without_end_tag():
+    for start in ("<body>", "<div>", "<body class=x><div>", ""):
+        page = f"<html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>\n{start}<article><p>One.</p><p>{TEXT}</p></article>"
+        assert main_text.main_text(page) == f"One.\n{TEXT.strip()}"
+    assert main_text.main_text("<head><title>T</title>Plain text that ends the head.") == "Plain text that ends the head."
+    assert main_text.main_text("<head><noscript><img src=x>Unseen</noscript></head><p>Seen</p>") == "Seen"
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "<", "<p", "plain", "<!-- never closed", "<script>never closed", "</div></p></b>", "<p>" * 5000, "<b>" * 2000 + "x", "&amp", "\x00<p>\x00"]
     pages = spark.createDataFrame([(i, None, h, "t") for i, h in enumerate(odd)] + [(None, "u", "x", "t")] * 2, "page_id long, url string, html string, text string")
