@@ -3,22 +3,54 @@
 Each stage is (name, function); a function takes (spark, docs, tables_dir) and returns
 what the next one reads. ``run`` writes every stage's result as Parquet to the shared
 work folder and reads it back, so a lost executor or a restart costs one stage at most.
+
+Stages tell rows apart by their place in these files, not by doc_id, which can be missing
+or stand in several rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import chunk_dedup, language, packing, phrase_index, simhash
 from stockroom.llm.tables import bound_batches, read_table, stored
 
+_ROW_BITS = 38  # of a row's number, for its place in its file
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column _row, a whole number of each row's own. It tells the place of
+    the row in its Parquet file, so it stays the same each time the table is read."""
+    try:
+        places = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    except AnalysisException:  # not read from files
+        return _numbered(stored(docs, "numbered-documents"))
+    files = places.select("_file").distinct().coalesce(1)
+    numbers = stored(files.withColumn("_number", F.monotonically_increasing_id()), "document-files")
+    row = F.shiftleft("_number", _ROW_BITS) + F.col("_index")
+    return places.join(numbers, "_file").select(*docs.columns, row.alias("_row"))
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The texts with the number of their row as doc_id."""
+    return numbered.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _all_but_first(numbered: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """Of ``groups`` (doc_id, a row's number, and group) the rows to drop so that the first of
+    each group by ``order`` stays, then by doc_id (rows without one come last)."""
+    place = F.struct(*order, F.col("doc_id").isNull(), "doc_id", "_row").alias("place")
+    members = stored(groups.toDF("_row", "group").join(numbered.select("_row", place), "_row"), "group-members")
+    kept = members.groupBy("group").agg(F.min("place").alias("first")).select("first._row")
+    return members.join(stored(kept, "group-firsts"), "_row", "left_anti").select(F.col("_row").alias("doc_id"))
+
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is not in ``dropped``, with all their columns. A
-    stage drops far fewer documents than it keeps, so these ids are what is joined."""
-    ids = stored(dropped.select(F.col("doc_id").alias("_dropped")).distinct(), "dropped-documents")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_dropped"]), "left_anti")
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` whose number is not in ``dropped`` (as doc_id), without it. A
+    stage drops far fewer documents than it keeps, so these numbers are what is joined."""
+    rows = stored(dropped.select(F.col("doc_id").alias("_row")), "dropped-documents")
+    return numbered.join(rows, "_row", "left_anti").drop("_row")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,24 +62,25 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents with equal texts, and of repeated rows, keep one."""
-    decided = stored(chunk_dedup.exact_duplicates(docs).select("doc_id", "kept"), "exact-duplicates")
-    ids = decided.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-    repeated = stored(ids.where("kept AND rows > 1").select(F.col("doc_id").alias("_id")), "repeated-ids")
-    once = _without(docs, ids.where("NOT kept OR rows > 1"))
-    again = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["_id"]), "left_semi")
-    return once.union(again.dropDuplicates(["doc_id", "text"]))
+    """Of documents with equal texts, and of repeated rows, keep one: the longest, then that
+    with the least doc_id."""
+    numbered = _numbered(docs)
+    found = chunk_dedup.exact_duplicates(_by_row(numbered)).where("group_size > 1")
+    return _without(numbered, _all_but_first(numbered, found.select("doc_id", "keep_id"), -F.coalesce(F.length("text"), F.lit(0))))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of near-duplicate documents keep that with the least doc_id."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id > component_id"))
+    numbered = _numbered(docs)
+    found = simhash.near_duplicates(_by_row(numbered)).select("doc_id", "component_id")
+    return _without(numbered, _all_but_first(numbered, found))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark."""
-    found = phrase_index.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    numbered = _numbered(docs)
+    found = phrase_index.contamination(_by_row(numbered), read_table(spark, tables_dir, "benchmark"))
+    return _without(numbered, found.where("contaminated"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

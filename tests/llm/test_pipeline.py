@@ -25,6 +25,25 @@ def test_pipeline(spark, tmp_path):
         assert np.frombuffer(ids, "<u4").tolist() == np.frombuffer(encoder.encode(texts[doc]), "<u4").tolist() + [2]
 
 
+def test_rows_without_an_id_of_their_own(spark, tmp_path):
+    leak = "which of these eleven words of the benchmark item comes last here"
+    spark.createDataFrame([(0, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"before {leak} after"), (None, "a clean text"), (7, leak), (7, "another clean text"), (8, "the last one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in left.collect()) == ["a clean text", "another clean text", "the last one"]
+
+    long = " ".join(f"alpha{i} beta" for i in range(300))
+    rows = [(None, long), (None, long.upper()), (None, "a text of its own"), (5, "one more text"), (5, "and yet another, quite different")]
+    for first in (None, 3):
+        docs = spark.createDataFrame([*rows, (first, long + "!")], "doc_id long, text string").repartition(3)
+        left = corpus_pipeline.distinct_contents(spark, docs, str(tmp_path)).collect()
+        assert len(left) == 4 and [r.doc_id for r in left if "alpha" in r.text.lower()] == [first]
+    docs = spark.createDataFrame([(None, "a b"), (None, "ab"), (4, "x y"), (2, "x\ny"), (2, "z")], "doc_id long, text string")
+    left = corpus_pipeline.distinct_texts(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, "a b"), (2, "x\ny"), (2, "z")]
+
+
 def test_pipeline_on_odd_tables(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
