@@ -22,10 +22,12 @@ from stockroom.llm.tables import read_table
 
 UNDETERMINED = "und"
 
-# The classifiers learn from about this many texts of each language, drawn evenly
-# from all labelled ones of up to so many characters.
-TEXTS_PER_LANGUAGE = 500
-LEARNED_TEXT_CHARS = 50_000
+# The classifiers learn from about this many texts, as many of each language and drawn
+# evenly from all labelled ones of up to so many characters. Of a column with more
+# languages, which is a dirty one, the most frequent are learned.
+LEARNED_TEXTS = 2_000
+LEARNED_TEXT_CHARS = 20_000
+MOST_LANGUAGES = 100
 
 AMBIGUOUS_BELOW = 0.6
 FEATURES = 1 << 14
@@ -70,8 +72,9 @@ class LanguageModel:
         return counts @ self.weights / max(1.0, counts.sum())
 
     def predict(self, text: str | None) -> tuple[str | None, float, bool]:
-        """Language, score (0 to 1) and whether a second language is about as near.
-        A text without letters is ``und``; with no language learned, others are null."""
+        """Language, score (0 to 1) and whether a second language is about as near. Of
+        languages that are equally near, the first in alphabetical order is taken. A text
+        without letters is ``und``; with no language learned, others are null."""
         if not text or not _LETTER.search(text):
             return UNDETERMINED, 0.0, False
         if not self.languages:
@@ -85,32 +88,34 @@ class LanguageModel:
 
 
 def fit(texts: list[str], labels: list[str]) -> LanguageModel:
-    """Learn the classifiers; all languages weigh the same."""
+    """Learn the classifiers; all languages weigh the same. Besides the texts this holds a
+    row of counts for each language, however many texts there are."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((FEATURES, 0)), np.zeros(0))
     code = codewords(len(languages))
-    counts = np.array([features(t) for t in texts]).reshape(-1, FEATURES)
-    of = np.array([languages.index(x) for x in labels], int)
-    shares = np.zeros((len(languages), FEATURES))
-    for i in range(len(languages)):
-        total = counts[of == i].sum(axis=0)
-        shares[i] = (total + 0.5) / (total.sum() + 0.5 * FEATURES)
+    of = [languages.index(x) for x in labels]
+    shares = np.full((len(languages), FEATURES), 0.5)
+    for text, i in zip(texts, of):
+        shares[i] += features(text)
+    shares /= shares.sum(axis=1, keepdims=True)
     one, zero = (code > 0).astype(float), (code < 0).astype(float)
     weights = np.log(one.T @ shares / one.sum(axis=0)[:, None]) - np.log(zero.T @ shares / zero.sum(axis=0)[:, None])
     model = LanguageModel(languages, code, weights.T, np.ones(code.shape[1]))
-    right = np.array([np.sign(model.outputs(c)) == code[i] for c, i in zip(counts, of)]).reshape(len(of), -1)
-    accuracy = np.clip(right.mean(axis=0), 0.51, 0.999)
+    right = np.zeros(code.shape[1])
+    for text, i in zip(texts, of):
+        right += np.sign(model.outputs(features(text))) == code[i]
+    accuracy = np.clip(right / len(of), 0.51, 0.999)
     model.trust = np.log(accuracy / (1 - accuracy))
     return model
 
 
-def learn(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+def learn(labelled: DataFrame, texts: int = LEARNED_TEXTS, most_languages: int = MOST_LANGUAGES) -> LanguageModel:
     """A model from rows with text and lang, of which an even sample is read."""
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     rows = rows.where(F.length("text") <= LEARNED_TEXT_CHARS)
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    shares = {lang: min(1.0, per_language / n) for lang, n in sizes.items()}
+    sizes = rows.groupBy("lang").count().orderBy(F.col("count").desc(), "lang").limit(most_languages).collect()
+    shares = {r.lang: min(1.0, texts / len(sizes) / r["count"]) for r in sizes}
     sample = rows.sampleBy("lang", shares, seed=7).collect() if shares else []
     return fit([r.text for r in sample], [r.lang for r in sample])
 

@@ -1,6 +1,7 @@
 """Language identification: codewords, accuracy on held-out documents, odd texts."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -41,3 +42,43 @@ def test_nothing_to_learn_from(spark):
     assert language.document_languages(docs.limit(0)).count() == 0
     one = docs.withColumn("lang", F.lit("en"))
     assert {r.lang_pred for r in language.document_languages(one.where("doc_id = 1")).collect()} <= {"en", None}
+
+
+def plain_counts(text):
+    """Three-byte sequences of a text, counted one by one."""
+    line = "".join(c if c.isascii() and c.isalpha() or not c.isascii() else " " for c in text.lower())
+    data = (" " + " ".join(line.split(" ")) + " ").encode()
+    data = b" " + b" ".join(data.split()) + b" "
+    counts = np.zeros(language.FEATURES)
+    for i in range(len(data) - 2):
+        code = int.from_bytes(data[i : i + 3], "big")
+        counts[(code * 2_654_435_761 % 2**32) >> 18] += 1
+    return counts
+
+
+def test_classifiers_equal_a_plain_evaluation():
+    texts = {"de": ["der Hund und die Katze", "die Straße ist naß"], "en": ["the cat and the dog"], "fr": ["le chien où es-tu 42"]}
+    pairs = [(t, lang) for lang, ts in texts.items() for t in ts]
+    model = language.fit([t for t, _ in pairs], [lang for _, lang in pairs])
+    share = {}
+    for lang, ts in texts.items():
+        total = sum(plain_counts(t) for t in ts) + 0.5
+        share[lang] = total / total.sum()
+    for bit in range(model.code.shape[1]):
+        ones = np.mean([share[x] for x, c in zip(model.languages, model.code[:, bit]) if c > 0], axis=0)
+        zeros = np.mean([share[x] for x, c in zip(model.languages, model.code[:, bit]) if c < 0], axis=0)
+        assert np.allclose(model.weights[:, bit], np.log(ones / zeros))
+    assert [model.predict(t)[0] for t, _ in pairs] == [lang for _, lang in pairs]
+
+
+def test_fitting_takes_little_memory():
+    texts = [f"word{i} another {i}" for i in range(2_000)]
+    tracemalloc.start()
+    language.fit(texts, [f"l{i % 4}" for i in range(2_000)])
+    assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    tracemalloc.stop()
+
+
+def test_a_dirty_language_column_is_learned_in_part(spark):
+    rows = [(f"the cat {i}", "en") for i in range(30)] + [(f"der Hund {i}", "de") for i in range(20)] + [("x", f"?{i}") for i in range(40)]
+    assert language.learn(spark.createDataFrame(rows, "text string, lang string"), most_languages=2).languages == ["de", "en"]

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stockroom.llm.tokens import word_encoder
@@ -44,6 +45,21 @@ def test_rows_without_an_id_of_their_own(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, "a b"), (2, "x\ny"), (2, "z")]
 
 
+def test_clashing_columns_and_missing_languages(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "odd")
+    rows = [(i, f"the cat and the dog {i}", "en") for i in range(40)] + [(i, f"der Hund und die Katze {i}", "de") for i in range(40, 80)]
+    rows += [(100, "the dog and the cat", None), (101, "die Katze und der Hund", None), (102, "12 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    clashing = ["_file", "_index", "_number", "_row", "doc", "number", "file", "index", "found", "a.b"]
+    docs = docs.select("*", *[F.col("doc_id").alias(c) for c in clashing])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, folder)
+        assert docs.columns == ["doc_id", "text", "lang", *clashing]
+    left = {r.doc_id: r for r in docs.collect()}
+    assert left[100].lang == "en" and left[101].lang == "de" and 102 not in left
+    assert all(r["_row"] == i and r["a.b"] == i for i, r in left.items())
+
+
 def test_pipeline_on_odd_tables(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
