@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.tables import read_table, stored
+from stockroom.llm.tables import read_table, stored, wide_rows
 from stockroom.session import fresh_dir, remove_folder
 
 WINDOW_WORDS = 10
@@ -28,8 +28,8 @@ SLOP = 2
 
 # A shard is closed once it holds this many words.
 SHARD_WORDS = 500_000
-# Items searched in one pass over the index; items are passages, not documents.
-BLOCK_ITEMS = 20_000
+# Words of the items searched in one pass over the index; they are sent to every task.
+BLOCK_WORDS = 1_000_000
 
 # Digits, letters (A-Z lower-cased) and all bytes of other characters make words.
 _WORDS = bytes(
@@ -173,15 +173,31 @@ def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
     )
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """The items (item_id, text) in blocks of up to BLOCK_ITEMS."""
+def _parts(words: list[bytes], size: int, most: int) -> Iterator[list[bytes]]:
+    """``words`` in parts of about ``most``, which overlap so that each window of ``size``
+    words lies in one of them."""
+    step = max(1, most - size + 1)
+    for start in range(0, max(1, len(words) - size + 1), step):
+        yield words[start : start + step + size - 1]
+
+
+def _blocks(items: DataFrame, size: int, most: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+    """The items (item_id, text) in blocks of up to about ``most`` words, and as many items."""
     rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), F.col("text").cast("binary"))
-    each = ((r.id, split_words(r.text)) for r in rows.toLocalIterator())
-    while block := list(itertools.islice(each, BLOCK_ITEMS)):
+    block: list = []
+    held = 0
+    for row in rows.toLocalIterator():
+        for words in _parts(split_words(row.text), size, most):
+            if block and held + len(words) + 1 > most:
+                yield block
+                block, held = [], 0
+            block.append((row.id, words))
+            held += len(words) + 1
+    if block:
         yield block
 
 
-def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, slop: int = SLOP) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, slop: int = SLOP, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, n_hit (words inside an exact occurrence of a
     window of ``size`` item words), n_items (items with such windows), items_sha256 (of
     their ids, sorted as text and joined by commas), contaminated (n_hit > 0) and n_near
@@ -194,8 +210,9 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, s
     write_index(docs, path)
     index = spark.read.parquet(path)
     found = None
-    for block in _blocks(items):
-        spans = stored(search(index, Phrases(block, size), slop), "phrase-matches")
+    for block in _blocks(items, size, block_words):
+        with wide_rows(spark):
+            spans = stored(search(index, Phrases(block, size), slop), "phrase-matches")
         found = spans if found is None else found.union(spans)
     rows = index.select("shard", F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("doc", "d"))
     rows = stored(rows.select("shard", "doc", F.col("d.doc_ids").alias("doc_id"), F.col("d.lengths").alias("n_words")), "phrase-documents")

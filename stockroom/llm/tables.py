@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.session import fresh_dir
@@ -18,6 +21,23 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
+_READER_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+WIDE_ROWS = 16
+
+
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """While this holds, Spark reads WIDE_ROWS rows at once from Parquet files. By default
+    it puts thousands into one buffer, which rows of megabytes would make very large. Only
+    queries that run inside are affected."""
+    before = spark.conf.get(_READER_SETTING)
+    spark.conf.set(_READER_SETTING, str(WIDE_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(_READER_SETTING, before)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     bound_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -32,10 +32,9 @@ def slow(docs, items, size):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("shard,block", [(40, 3), (1_000_000, 20_000)])
+@pytest.mark.parametrize("shard,block", [(40, 6), (1_000_000, 1_000_000)])
 def test_contamination(spark, monkeypatch, shard, block):
     monkeypatch.setattr(phrase_index, "SHARD_WORDS", shard)
-    monkeypatch.setattr(phrase_index, "BLOCK_ITEMS", block)
     r = random.Random(1)
     vocabulary = ["a", "the", "of", "x1", "Été", "ÉTÉ", "日本", "dog", "cat", "it"]
     items = [(i, " ".join(r.choices(vocabulary, k=r.choice([0, 1, 3, 4, 9])))) for i in range(12)]
@@ -43,7 +42,7 @@ def test_contamination(spark, monkeypatch, shard, block):
     docs = [(i, r.choice([" ", "-", "\n", ", "]).join(r.choices(vocabulary, k=r.randint(0, 60)))) for i in range(50)]
     docs += [(60, None), (61, ""), (7, "repeated the dog the cat of"), (7, "repeated the dog the cat of"), (None, "it it it"), (62, "cat " * 20_000)]
     frame = spark.createDataFrame([(i, t, 1, 2) for i, t in docs], "doc_id long, text string, n_words int, shard int")
-    got = phrase_index.contamination(frame, spark.createDataFrame(items, "item_id long, text string"), size=4)
+    got = phrase_index.contamination(frame, spark.createDataFrame(items, "item_id long, text string"), size=4, block_words=block)
     assert sorted((tuple(x)[:6] for x in got.collect()), key=str) == slow(docs, items, 4)
 
 
