@@ -104,6 +104,15 @@ STAFF = T.StructType(
     ]
 )
 
+STAFF_SHIFTS = T.StructType(
+    [
+        T.StructField("shift_id", T.LongType()),
+        T.StructField("staff_id", T.LongType()),
+        T.StructField("shift_start", T.TimestampNTZType()),
+        T.StructField("shift_end", T.TimestampNTZType()),
+    ]
+)
+
 # Feed schemas by table name, as stored in the tables folder.
 FEEDS: dict[str, T.StructType] = {
     "dim_sales": SALES,
@@ -113,6 +122,7 @@ FEEDS: dict[str, T.StructType] = {
     "customer_signups": CUSTOMER_SIGNUPS,
     "shops": SHOPS,
     "staff": STAFF,
+    "staff_shifts": STAFF_SHIFTS,
 }
 
 # Columns the warehouse declares NOT NULL. Every dimension and staging column is

@@ -22,7 +22,7 @@ def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class RetailTables:
-    """The seven feeds of one tables folder, read on first use."""
+    """The feeds of one tables folder, read on first use."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -61,3 +61,7 @@ class RetailTables:
     @cached_property
     def staff(self) -> DataFrame:
         return self.feed("staff")
+
+    @cached_property
+    def staff_shifts(self) -> DataFrame:
+        return self.feed("staff_shifts")
