@@ -10,6 +10,7 @@ tree is trained on the small table of labelled blocks below.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -41,9 +42,13 @@ AROUND_NAMES = {
     "popup", "promo", "promotion", "related", "replies", "reply", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget",
 }
-MAIN_NAMES = {"article", "body", "content", "entry", "main", "page", "post", "story", "text", "wrapper", "layout"}
+# Such a name only says what a page has ("has-sidebar", "sidebar-layout").
+LAYOUT_NAMES = {"has", "no", "with", "without", "layout", "page"}
+# How a closing line starts or ends that stands outside the article.
+_CLOSING_LINE = re.compile(r"(?:©|\(c\)|copyright\b)|.*all rights reserved\W*\Z", re.IGNORECASE)
 
 PLAIN, IN_ARTICLE, IN_AROUND = 0, 1, 2
+CLOSING_WORDS = 40
 
 # Labelled blocks of made-up pages, in page order:
 # page, where the block stands (as above), words, linked words, main text or not.
@@ -81,6 +86,13 @@ LABELLED_BLOCKS = [
 _NAME = re.compile(r"[a-z]+")
 
 
+def names_surroundings(name: str) -> bool:
+    """Whether a class, id or role names something around an article: "article-comments"
+    does, whatever it belongs to, but "has-comments" does not."""
+    words = _NAME.findall(name.lower())
+    return not AROUND_NAMES.isdisjoint(words) and LAYOUT_NAMES.isdisjoint((*words[:1], *words[-1:])) and "with" not in words
+
+
 class _Blocks(HTMLParser):
     """Collects (text, words, linked words, where) of a page's blocks."""
 
@@ -88,6 +100,11 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int]] = []
         self.open: list[tuple[str, int]] = []  # elements around the current place, and where it is
+        # Where in ``open`` each tag stands, and where blocks other than paragraphs do. With
+        # these no tag has to search the open elements, of which a page can have very many.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.parting: list[int] = []
+        self.paragraphs: list[int] = self.places["p"]
         self.unseen = 0
         self.links = 0
         self.parts: list[str] = []
@@ -100,7 +117,10 @@ class _Blocks(HTMLParser):
     def close_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), self.where))
+            text, where = " ".join(words), self.where
+            if where == PLAIN and len(words) < CLOSING_WORDS and _CLOSING_LINE.match(text):
+                where = IN_AROUND
+            self.blocks.append((text, len(words), min(self.linked, len(words)), where))
         self.parts, self.linked = [], 0
 
     def _inside(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
@@ -109,29 +129,23 @@ class _Blocks(HTMLParser):
         if tag == "header" and self.where != IN_ARTICLE:
             return IN_AROUND
         if tag not in ("html", "body"):
-            names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v.lower())}
-            if names & AROUND_NAMES and not names & MAIN_NAMES:
+            names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()]
+            if any(map(names_surroundings, names)) or self.where != IN_ARTICLE and any(n.lower().endswith("header") for n in names):
                 return IN_AROUND
         return IN_ARTICLE if tag in ARTICLE else self.where
 
     def _end_head(self) -> None:
         """The end tag of a head may be left out."""
-        for i, (tag, _) in enumerate(self.open):
-            if tag == "head":
-                self._pop(i)
-                break
+        if self.places["head"]:
+            self._pop(self.places["head"][0])
 
     def handle_starttag(self, tag, attrs):
         if tag == "body" or tag not in HEAD and self.open and self.open[-1][0] == "head":
             self._end_head()
-        if tag in ("p", "li"):  # an open one ends here, unless a list or the like began inside it
-            for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] == tag:
-                    self.close_block()
-                    self._pop(i)
-                    break
-                if self.open[i][0] not in INLINE and self.open[i][0] != "p":
-                    break
+        # An open paragraph or item ends here, unless a list or the like began inside it.
+        if tag in ("p", "li") and self.places[tag] and self.places[tag][-1] >= (self.parting or [0])[-1]:
+            self.close_block()
+            self._pop(self.places[tag][-1])
         inside = self._inside(tag, attrs)
         if tag not in INLINE or inside != self.where:
             self.close_block()
@@ -139,6 +153,9 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE and tag != "p":
+            self.parting.append(len(self.open))
         self.open.append((tag, inside))
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
@@ -148,20 +165,23 @@ class _Blocks(HTMLParser):
 
     def _pop(self, i: int) -> None:
         for tag, _ in self.open[i:]:
+            self.places[tag].pop()
+            if tag not in INLINE and tag != "p":
+                self.parting.pop()
             self.unseen -= tag in UNSEEN
             self.links -= tag == "a"
         del self.open[i:]
 
     def handle_endtag(self, tag):
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                outer = self.open[i - 1][1] if i else PLAIN
-                if tag not in INLINE or outer != self.where:
-                    self.close_block()
-                self._pop(i)
-                return
-            if tag in INLINE and self.open[i][0] not in INLINE:
-                return  # a stray end tag doesn't close the block around it
+        if not self.places[tag]:
+            return
+        i = self.places[tag][-1]
+        if tag in INLINE and i < max((self.parting or [-1])[-1], (self.paragraphs or [-1])[-1]):
+            return  # a stray end tag doesn't close the block around it
+        outer = self.open[i - 1][1] if i else PLAIN
+        if tag not in INLINE or outer != self.where:
+            self.close_block()
+        self._pop(i)
 
     def handle_data(self, data):
         if self.open and self.open[-1][0] == "head" and data.strip():

@@ -4,6 +4,9 @@ import gzip
 import hashlib
 import io
 import re
+import time
+
+import pytest
 
 from stockroom.llm import main_text, warc
 
@@ -100,6 +103,31 @@ def test_head_without_end_tag():
     assert main_text.main_text("<head><noscript><img src=x>Unseen</noscript></head><p>Seen</p>") == "Seen"
 
 
+def test_names_of_what_stands_around_an_article():
+    around = ["article-comments", "post-comments", "entry-footer", "page-header", "content-sidebar", "main-menu", "comment_body", "site-nav"]
+    for name in around:
+        part = f"<div class='x {name}'><p>{TEXT}</p></div>"
+        assert main_text.main_text(f"<article><p>{TEXT}</p></article>{part}") == TEXT.strip(), name
+        assert main_text.main_text(f"{part}<article><p>{TEXT}</p></article>") == TEXT.strip(), name
+    for name in ("has-comments", "no-sidebar", "content-with-sidebar", "sidebar-layout", "post-content", "story"):
+        assert main_text.main_text(f"<div class='{name}'><article><p>{TEXT}</p></article></div>") == TEXT.strip(), name
+    assert main_text.main_text(f"<article><div class=entry-header><h1>Title</h1></div><p>{TEXT}</p></article>") == f"Title\n{TEXT.strip()}"
+
+
+def test_closing_lines():
+    for last in ("Copyright 2024 Example Ltd. All rights reserved.", "© 2024 Example", "Example Ltd. All rights reserved."):
+        assert main_text.main_text(f"<body><p>{TEXT}</p><p>{TEXT}</p><p>{last}</p></body>") == f"{TEXT.strip()}\n{TEXT.strip()}"
+        assert main_text.main_text(f"<article><p>{TEXT}</p><p>{last}</p></article>").endswith(last)
+
+
+@pytest.mark.parametrize("part", ["<b>|</i>", "<b><div><i>|</b>", "<div>|</p>", "<i>|<p>", "<li>|<body>", "<b><p>|</b></i>"])
+def test_deep_nesting_takes_linear_time(part):
+    opening, closing = part.split("|")
+    started = time.process_time()
+    main_text.main_text(opening * 50_000 + "x" + closing * 50_000)
+    assert time.process_time() - started < 3
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "<", "<p", "plain", "<!-- never closed", "<script>never closed", "</div></p></b>", "<p>" * 5000, "<b>" * 2000 + "x", "&amp", "\x00<p>\x00"]
     pages = spark.createDataFrame([(i, None, h, "t") for i, h in enumerate(odd)] + [(None, "u", "x", "t")] * 2, "page_id long, url string, html string, text string")
