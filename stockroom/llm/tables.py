@@ -21,21 +21,31 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
-_READER_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
 WIDE_ROWS = 16
 
 
 @contextmanager
-def wide_rows(spark: SparkSession) -> Iterator[None]:
-    """While this holds, Spark reads WIDE_ROWS rows at once from Parquet files. By default
-    it puts thousands into one buffer, which rows of megabytes would make very large. Only
-    queries that run inside are affected."""
-    before = spark.conf.get(_READER_SETTING)
-    spark.conf.set(_READER_SETTING, str(WIDE_ROWS))
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """While this holds, queries that are run have this setting."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_READER_SETTING, before)
+        spark.conf.set(name, before)
+
+
+def wide_rows(spark: SparkSession):
+    """While this holds, Spark reads WIDE_ROWS rows at once from Parquet files. By default
+    it puts thousands into one buffer, which rows of megabytes would make very large."""
+    return _setting(spark, "spark.sql.parquet.columnarReaderBatchSize", str(WIDE_ROWS))
+
+
+def filtered_early(spark: SparkSession):
+    """While this holds, Spark filters the larger side of a shuffled join by a Bloom filter of
+    the smaller side's keys before the shuffle, whatever the size of the larger side. The
+    smaller side needs a condition for that, such as a comparison of one of its columns."""
+    return _setting(spark, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
