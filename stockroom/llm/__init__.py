@@ -13,6 +13,9 @@ applies it to a tables folder (``<tables_dir>/documents.parquet``, ``pages``, ..
 * ``token_files``     -- binary token files with Elias-Fano document boundaries
 * ``warc``            -- web archives that store each payload once
 * ``main_text``       -- the article text of web pages
+* ``hard_negatives``  -- near rows of other labels, by blocks in Hilbert-curve order
+* ``licenses``        -- license notices, by an exact set-similarity join
+* ``manifest``        -- a Merkle tree over a table's rows, with proofs
 
 Operations read only the columns they name, so further columns of the input, also
 ones named like an output column, neither matter nor pass through.

@@ -35,6 +35,8 @@ BLOCK_WORDS = 1_000_000
 _WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
+# Shards are megabytes each; a task then holds a few of them while it writes.
+_ROW_GROUP_BYTES = 16 << 20
 _GAP = 1_000  # positions left free between documents, so that no match crosses them
 
 _SHARD = "doc_ids array<long>, lengths array<long>, words binary, counts binary, positions binary"
@@ -83,7 +85,9 @@ def write_index(docs: DataFrame, path: str) -> None:
             yield _shard(ids, numbers, coded)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    rows.mapInArrow(indexed, _SHARD).withColumn("shard", F.monotonically_increasing_id()).write.parquet(path)
+    rows.mapInArrow(indexed, _SHARD).withColumn("shard", F.monotonically_increasing_id()).write.option(
+        "parquet.block.size", _ROW_GROUP_BYTES
+    ).parquet(path)
 
 
 class Phrases:

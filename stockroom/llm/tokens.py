@@ -14,15 +14,22 @@ Two kinds of tokenizer are covered, told apart by what they do with white space:
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import re
 import struct
+import threading
+import time
 from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Pieces remembered per worker; 150 to 250 bytes each.
 CACHED_PIECES = 400_000
+# A worker that goes on to other work forgets its encoder after so many seconds.
+IDLE_SECONDS = 5.0
 
 # A space between white space (or at the end after it) joins into a longer run.
 _SPACE_IN_RUN = re.compile(r"\s (?=\s|\Z)")
@@ -86,6 +93,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.spelling = str.maketrans({c: cut(c)[0][0] for c in _LOWER_LETTERS})  # as the model knows them
+        self.used = time.monotonic()
 
     def _piece(self, piece: str) -> bytes:
         if _WORD.fullmatch(piece):
@@ -94,18 +102,46 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for null."""
+        self.used = time.monotonic()
         return b"".join(map(self.pieces.__getitem__, words(text or "")))
 
 
 _encoders: dict[str, WordEncoder] = {}
 
 
+def _forget_unused() -> None:
+    """Drop encoders that no task uses any more; look again later while there are others."""
+    for path, encoder in list(_encoders.items()):
+        if time.monotonic() - encoder.used > IDLE_SECONDS:
+            del _encoders[path]
+    if _encoders:
+        _look_later()
+        return
+    # Freed memory otherwise stays with the worker, next to what its later tasks need.
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def _look_later() -> None:
+    timer = threading.Timer(IDLE_SECONDS, _forget_unused)
+    timer.daemon = True
+    timer.start()
+
+
 def word_encoder(name: str, folder: str | None = None) -> WordEncoder:
-    """This Python worker's encoder for a tokenizer file, loaded on first use."""
+    """This Python worker's encoder for a tokenizer file, loaded on first use. The worker's
+    next tasks find it with the pieces it knows, unless they come much later."""
     path = tokenizer_file(name, folder)
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+    encoder = _encoders.get(path)
+    if encoder is None:
+        if not _encoders:
+            _look_later()
+        encoder = _encoders[path] = WordEncoder(path)
+    encoder.used = time.monotonic()
+    return encoder
 
 
 def id_bytes(ids: Iterable[int]) -> bytes:
