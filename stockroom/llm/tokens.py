@@ -109,6 +109,16 @@ class WordEncoder:
 _encoders: dict[str, WordEncoder] = {}
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system. It otherwise stays with the worker, next to what
+    its later tasks need."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def _forget_unused() -> None:
     """Drop encoders that no task uses any more; look again later while there are others."""
     for path, encoder in list(_encoders.items()):
@@ -116,13 +126,9 @@ def _forget_unused() -> None:
             del _encoders[path]
     if _encoders:
         _look_later()
-        return
-    # Freed memory otherwise stays with the worker, next to what its later tasks need.
-    gc.collect()
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
+    else:
+        encoder = None  # the last reference
+        _return_memory()
 
 
 def _look_later() -> None:
@@ -137,6 +143,7 @@ def word_encoder(name: str, folder: str | None = None) -> WordEncoder:
     path = tokenizer_file(name, folder)
     encoder = _encoders.get(path)
     if encoder is None:
+        _return_memory()  # of the worker's earlier tasks
         if not _encoders:
             _look_later()
         encoder = _encoders[path] = WordEncoder(path)
