@@ -127,14 +127,16 @@ def held_out() -> Column:
 
 
 def identify(model: LanguageModel, text: str = "text") -> Column:
-    """A struct of language, score and ambiguous for column ``text``."""
+    """A struct of language, score and ambiguous for column ``text``. Spark computes it once
+    for each row, also where a filter and the result both need it."""
 
     @F.pandas_udf(RESULT)
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame([model.predict(t) for t in batch], columns=["language", "score", "ambiguous"])
 
-    return predicted(F.col(text))
+    # Spark may repeat a deterministic function in the filter, with a second Python worker.
+    return predicted.asNondeterministic()(F.col(text))
 
 
 def document_languages(docs: DataFrame) -> DataFrame:
