@@ -113,6 +113,9 @@ STAFF_SHIFTS = T.StructType(
     ]
 )
 
+# The till receipt that each sales line was printed on.
+TILL_RECEIPTS = T.StructType([T.StructField("sales_id", T.LongType()), T.StructField("receipt_id", T.LongType())])
+
 # Feed schemas by table name, as stored in the tables folder.
 FEEDS: dict[str, T.StructType] = {
     "dim_sales": SALES,
@@ -123,6 +126,7 @@ FEEDS: dict[str, T.StructType] = {
     "shops": SHOPS,
     "staff": STAFF,
     "staff_shifts": STAFF_SHIFTS,
+    "till_receipts": TILL_RECEIPTS,
 }
 
 # Columns the warehouse declares NOT NULL. Every dimension and staging column is

@@ -65,3 +65,7 @@ class RetailTables:
     @cached_property
     def staff_shifts(self) -> DataFrame:
         return self.feed("staff_shifts")
+
+    @cached_property
+    def till_receipts(self) -> DataFrame:
+        return self.feed("till_receipts")

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-FEEDS = ["dim_sales", "products", "new_products", "customers", "customer_signups", "shops", "staff", "staff_shifts"]
+FEEDS = ["dim_sales", "products", "new_products", "customers", "customer_signups", "shops", "staff", "staff_shifts", "till_receipts"]
 
 
 @pytest.fixture(scope="session")

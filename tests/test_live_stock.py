@@ -1,4 +1,4 @@
-"""Live stock levels and cohorts over feeds made up for the tests."""
+"""Live stock levels, cohorts and baskets over feeds made up for the tests."""
 
 import datetime as dt
 import os
@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockroom import schemas
+from stockroom.plans.baskets import basket_size_by_shop_month
 from stockroom.plans.cohorts import customer_cohort_retention
 from stockroom.plans.loads import new_warehouse
 from stockroom.plans.stock import stockout_report
@@ -89,3 +90,14 @@ def test_cohorts_by_hand(spark):
     assert sorted(map(tuple, got.collect())) == [
         (2025, 12, 0, 2, 2, 1.0), (2025, 12, 1, 2, 1, 0.5), (2025, 12, 3, 2, 1, 0.5), (2026, 1, 0, 1, 1, 1.0),
     ]
+
+
+def test_baskets_by_hand(spark):
+    april = T0 + dt.timedelta(days=31)
+    sales = [sale(1, "a", 2), sale(1, "a", 2), sale(2, "gone", 3), sale(3, "b", None), sale(4, "b", 1), sale(5, "b", 1, april), sale(6, "b", 1, None)]
+    receipts = [(1, 7), (1, 7), (2, 7), (3, 8), (4, None), (5, 9), (6, 7), (99, 7)]
+    got = basket_size_by_shop_month(
+        spark.createDataFrame(sales, schemas.SALES), spark.createDataFrame(receipts, schemas.TILL_RECEIPTS), spark.createDataFrame(CATALOGUE, schemas.PRODUCTS)
+    )
+    # "a" is listed at 1 and at 2 pounds; receipt 7 holds sales 1 and 2, receipt 8 sale 3.
+    assert sorted(map(tuple, got.collect())) == [("S1", 2026, 3, 2, 1.5, 2.5, 3.0), ("S1", 2026, 4, 1, 1.0, 1.0, 1.0)]
