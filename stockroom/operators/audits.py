@@ -4,9 +4,10 @@
 * ``over_length``    -- VARCHAR(n): values longer than their bound.
 * ``duplicate_keys`` -- PRIMARY KEY: key values held by several rows, and NULL keys.
 * ``orphans``        -- FOREIGN KEY: child rows whose value matches no parent key.
+* ``unknown_values`` -- the distinct values of such rows, for joins with the child rows.
 
-Each audit is a lazy DataFrame with a fixed schema; audits of several tables are
-unioned into one report.
+Each audit but the last is a lazy DataFrame with a fixed schema; audits of several
+tables are unioned into one report.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import stored_length
+from stockroom.session import fresh_dir
 
 
 def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
@@ -82,6 +84,19 @@ def orphans(
     )
 
 
+def unknown_values(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The distinct non-NULL values of ``column`` in ``child`` that equal none in ``parent``.
+
+    Child rows collapse to their values before any shuffle, so hot values cost no more than
+    others; Spark would move an anti join down to the single rows. The values are stored, so
+    that Spark knows how few they are and can hand them to the child rows where these lie."""
+    sides = [df.where(F.col(column).isNotNull()).select(column, F.lit(known).alias("_known")) for df, known in ((child, False), (parent, True))]
+    unknown = sides[0].unionByName(sides[1]).groupBy(column).agg(F.bool_or("_known").alias("_known")).where("NOT _known").select(column)
+    path = fresh_dir(child.sparkSession, f"unknown-{column}")
+    unknown.write.parquet(path)
+    return child.sparkSession.read.schema(unknown.schema).parquet(path)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

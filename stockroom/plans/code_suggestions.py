@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.operators.audits import unknown_values
 from stockroom.operators.duplicates import drop_exact_copies
 from stockroom.sources import RetailTables
 
@@ -36,7 +37,8 @@ def nearest_codes(codes: DataFrame, catalogue: DataFrame) -> DataFrame:
     reach = range(-MOST_EDITS, MOST_EDITS + 1)
     near = F.array_compact(F.array(*[_part(F.col("code"), length + d, i, m) for d in reach for i in range(_PARTS) for m in reach]))
     probes = codes.select("code", F.explode(F.array_distinct(near)).alias("part"))
-    found = probes.join(index, "part").withColumn("distance", F.levenshtein("code", "suggested_code", MOST_EDITS))
+    # Several parts of each catalogue code: too many to send them all to every machine.
+    found = probes.join(index.hint("merge"), "part").withColumn("distance", F.levenshtein("code", "suggested_code", MOST_EDITS))
     best = found.where("distance >= 0").groupBy("code").agg(F.min(F.struct("distance", "suggested_code")).alias("_best"))
     return best.select("code", "_best.suggested_code", "_best.distance")
 
@@ -45,7 +47,7 @@ def orphan_code_suggestions(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per sold product code that the catalogue lacks: product_code, sale_lines (re-delivered
     copies count once), suggested_code and distance, both null if no code is near."""
     listed = products.select("product_code").where("product_code IS NOT NULL").distinct()
-    orphans = drop_exact_copies(sales.join(listed, "product_code", "left_anti").where("product_code IS NOT NULL"))
+    orphans = drop_exact_copies(sales.join(unknown_values(sales, "product_code", listed), "product_code", "left_semi"))
     lines = orphans.groupBy("product_code").agg(F.count(F.lit(1)).alias("sale_lines"))
     near = nearest_codes(lines.select(F.col("product_code").alias("code")), listed.toDF("code")).withColumnRenamed("code", "product_code")
     return lines.join(near, "product_code", "left").select("product_code", "sale_lines", "suggested_code", "distance")

@@ -93,3 +93,9 @@ def test_nearest_code_within_two_edits(spark):
     got = {r.code: (r.distance, r.suggested_code) for r in code_suggestions.nearest_codes(*frames).collect()}
     best = {c: min((edits(c, k), k) for k in catalogue) for c in codes}
     assert got == {c: b for c, b in best.items() if b[0] <= 2}
+
+
+def test_catalogue_codes_are_not_sent_whole_to_every_machine(spark):
+    codes = spark.range(9).select(F.col("id").cast("string").alias("code"))  # Spark knows that they are few
+    plan = code_suggestions.nearest_codes(codes, codes)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
