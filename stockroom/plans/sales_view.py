@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions import money
+from stockroom.operators.audits import unknown_values
 from stockroom.operators.rollup import line_measures
 from stockroom.sources import RetailTables
 
@@ -126,8 +127,7 @@ def sales_view_exclusions(
     dims = {"products": products, "customers": customers, "staff": staff, "shops": shops}
     j = sales
     for key, table in EXCLUSION_CHECKS:
-        used = sales.where(F.col(key).isNotNull()).select(key).distinct()
-        unknown = used.join(dims[table].select(key).distinct(), key, "left_anti")
+        unknown = unknown_values(sales, key, dims[table])
         j = j.join(unknown.withColumn(f"_unknown_{key}", F.lit(True)), key, "left")
     reason = None
     for key, _ in EXCLUSION_CHECKS:

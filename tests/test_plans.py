@@ -101,3 +101,17 @@ def test_hot_keys_are_split(spark, data_root, tmp_path):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_unknown_values_are_distinct_and_known_by_size(spark):
+    from stockroom import schemas
+    from stockroom.operators.audits import unknown_values
+    from stockroom.plans.sales_view import sales_view_exclusions
+
+    child = spark.createDataFrame([("a",), (" a",), ("b",), ("b",), (None,)], "code string")
+    parent = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "code string")
+    assert sorted(r.code for r in unknown_values(child, "code", parent).collect()) == [" a", "b"]
+    tables = (schemas.SALES, schemas.PRODUCTS, schemas.CUSTOMERS, schemas.STAFF, schemas.SHOPS)
+    excluded = sales_view_exclusions(*[spark.createDataFrame([], schema) for schema in tables])
+    plan = excluded._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan  # sales are neither shuffled nor sorted by columns with hot values
